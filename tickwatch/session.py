@@ -44,3 +44,42 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (needed by mapInPandas steps).
+
+    The package is zipped once per application into the shared scratch folder
+    and registered with addPyFile, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import pathlib
+    pkg = pathlib.Path(__file__).resolve().parent
+    target = scratch_path(spark, "pyfiles")
+    local = target.replace("file:", "", 1) if "://" not in target or target.startswith("file:") else None
+    if local is None:
+        build = tempfile.mkdtemp(prefix="tickwatch-zip-")
+        archive = shutil.make_archive(os.path.join(build, "tickwatch"), "zip", pkg.parent, pkg.name)
+        jvm = spark._jvm
+        fs_path = jvm.org.apache.hadoop.fs.Path(target)
+        fs_path.getFileSystem(spark._jsc.hadoopConfiguration()).copyFromLocalFile(
+            jvm.org.apache.hadoop.fs.Path(archive), fs_path)
+        sc.addPyFile(f"{target}/tickwatch.zip")
+    else:
+        archive = shutil.make_archive(os.path.join(local, "tickwatch"), "zip", pkg.parent, pkg.name)
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
