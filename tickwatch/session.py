@@ -23,27 +23,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster the setting must name storage every executor can reach.  Only
-    a local session without the setting gets a folder of its own.
+    a local session without the setting gets a folder of its own, registered as
+    the context's checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="tickwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's intermediate data."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, unique path under the checkpoint root for one run's intermediate data.
+
+    Nothing is created; the first write to the path creates it.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -71,6 +70,8 @@ def ship_package(spark: SparkSession) -> None:
     pkg = pathlib.Path(__file__).resolve().parent
     target = scratch_path(spark, "pyfiles")
     local = target.replace("file:", "", 1) if "://" not in target or target.startswith("file:") else None
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     if local is None:
         build = tempfile.mkdtemp(prefix="tickwatch-zip-")
         archive = shutil.make_archive(os.path.join(build, "tickwatch"), "zip", pkg.parent, pkg.name)
