@@ -121,3 +121,22 @@ def alert_triage_run(spark: SparkSession, base_dir: str, state_dir: str | None =
     from tickwatch.streaming.consumer import run_triage
     return run_triage(spark, _feed(spark, base_dir), state_dir or scratch_path(spark, "triage-state"),
                       sender, cfg)
+
+
+def alert_triage_loop(spark: SparkSession, base_dir: str, state_dir: str | None = None, sender=None,
+                      cfg: TriageConfig = DEFAULT_TRIAGE) -> DataFrame:
+    """The long-running triage consumer, run once over the alert topic as it stands.
+
+    The stored topic is staged as a stream source, the consumer query processes
+    what is available and stops; a second start on the same checkpoint finds
+    nothing new.  Returns every notification it produced.
+    """
+    from tickwatch.schemas import ALERT_RECORD
+    from tickwatch.streaming.triage_loop import notifications_of, start_triage_loop
+    root = (state_dir or scratch_path(spark, "triage-loop")).rstrip("/")
+    feed = _feed(spark, base_dir)
+    feed.select(*[f.name for f in ALERT_RECORD.fields]).write.mode("overwrite").parquet(f"{root}/topic")
+    stream = spark.readStream.schema(ALERT_RECORD).parquet(f"{root}/topic")
+    for _ in range(2):
+        start_triage_loop(stream, f"{root}/state", f"{root}/checkpoint", sender, cfg, run_once=True).awaitTermination()
+    return notifications_of(spark, f"{root}/state")

@@ -1,0 +1,48 @@
+"""A stand-in quote feed for trying queries without a live feed.
+
+Quotes are derived from a (timestamp, value) tick column pair, which is what
+Spark's rate source produces, by hashing the value: the same tick always gives
+the same quote, so runs repeat.  Security ids are `key_length` capital letters.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickwatch.schemas import PRICE
+
+
+def _hex_int(h, start: int, length: int):
+    return F.conv(F.substring(h, start, length), 16, 10).cast("long")
+
+
+def generated_quotes(ticks: DataFrame, key_length: int = 1) -> DataFrame:
+    """Quote rows from ticks with columns timestamp and value."""
+    h = F.md5(F.col("value").cast("string"))
+    letters = [F.char(F.lit(65) + _hex_int(h, 1 + 2 * i, 2) % 26) for i in range(key_length)]
+    bid_cents = _hex_int(h, 11, 6) % 100000 + 100
+    spread = _hex_int(h, 17, 2) % 10 + 1
+    return ticks.select(
+        F.substring(h, 17, 16).alias("quote_id"),
+        F.concat(*letters).alias("security_id"),
+        (bid_cents / 100).cast(PRICE).alias("bid_price"),
+        ((bid_cents + spread) / 100).cast(PRICE).alias("ask_price"),
+        F.col("timestamp").alias("quote_time"),
+    )
+
+
+def generated_quote_stream(spark: SparkSession, rows_per_second: int = 5, key_length: int = 1) -> DataFrame:
+    """An unbounded generated quote stream at rows_per_second (event time = generation time)."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return generated_quotes(ticks, key_length)
+
+
+def generated_quote_table(spark: SparkSession, rows: int, rows_per_second: int = 5,
+                          start: str = "2026-03-02 13:00:00", key_length: int = 1) -> DataFrame:
+    """The bounded form: `rows` ticks spaced as the stream would emit them."""
+    step_us = 1_000_000 // max(1, rows_per_second)
+    ticks = spark.range(rows).select(
+        F.col("id").alias("value"),
+        (F.lit(start).cast("timestamp") + F.make_dt_interval(secs=F.col("id") * step_us / 1_000_000)).alias("timestamp"))
+    return generated_quotes(ticks, key_length)
