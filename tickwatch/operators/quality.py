@@ -143,3 +143,86 @@ def daily_market_activity(quotes: DataFrame, trades: DataFrame) -> DataFrame:
         F.coalesce(F.col("quote_rows"), F.lit(0)).cast("long").alias("quote_rows"),
         F.coalesce(F.col("trade_rows"), F.lit(0)).cast("long").alias("trade_rows"),
         "first_trade_time", "last_trade_time", "min_price", "max_price")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+_DAY = "CAST({} AT TIME ZONE 'UTC' AS DATE)"
+
+QUOTE_FEED_QUALITY_SQL = f"""
+SELECT {_DAY.format('quote_time')} AS quote_date, security_id,
+       count(*) AS quote_rows,
+       count(*) FILTER (WHERE quote_id IS NULL OR security_id IS NULL OR bid_price IS NULL
+                        OR ask_price IS NULL OR quote_time IS NULL) AS null_rows,
+       count(*) FILTER (WHERE bid_price = 0 OR ask_price = 0) AS zero_rows,
+       count(*) FILTER (WHERE bid_price > ask_price) AS crossed_rows,
+       count(*) FILTER (WHERE bid_price = ask_price AND bid_price > 0) AS locked_rows,
+       count(*) - count(DISTINCT (quote_id, security_id, bid_price, ask_price, quote_time)) AS repeat_rows
+FROM market_quotes GROUP BY ALL
+"""
+
+TRADE_FEED_QUALITY_SQL = f"""
+WITH t AS (SELECT *, {_DAY.format('execution_time')} AS trade_date FROM trade_executions),
+amended AS (
+  SELECT trade_date, security_id, count(*) AS amended_ids FROM (
+    SELECT trade_date, security_id, execution_id FROM t
+    WHERE execution_id IS NOT NULL AND execution_price IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT execution_price) >= 2) GROUP BY ALL)
+SELECT g.trade_date, g.security_id, trade_rows, null_rows, zero_rows, repeat_rows,
+       coalesce(a.amended_ids, 0) AS amended_ids
+FROM (
+  SELECT trade_date, security_id, count(*) AS trade_rows,
+         count(*) FILTER (WHERE execution_id IS NULL OR security_id IS NULL OR execution_price IS NULL
+                          OR execution_time IS NULL) AS null_rows,
+         count(*) FILTER (WHERE execution_price = 0) AS zero_rows,
+         count(*) - count(DISTINCT (execution_id, security_id, execution_price, execution_time)) AS repeat_rows
+  FROM t GROUP BY ALL) g
+LEFT JOIN amended a
+  ON g.trade_date IS NOT DISTINCT FROM a.trade_date AND g.security_id IS NOT DISTINCT FROM a.security_id
+"""
+
+FEED_LAG_PROFILE_SQL = f"""
+WITH lags AS (
+  SELECT 'market_quotes' AS table_name, {_DAY.format('quote_time')} AS feed_date,
+         epoch_ms(ingest_time) - epoch_ms(quote_time) AS lag_ms FROM market_quotes WHERE quote_time IS NOT NULL
+  UNION ALL
+  SELECT 'trade_executions', {_DAY.format('execution_time')},
+         epoch_ms(ingest_time) - epoch_ms(execution_time) FROM trade_executions WHERE execution_time IS NOT NULL)
+SELECT table_name, feed_date, count(*) AS rows, avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE lag_ms > 5000) AS over_5s_rows
+FROM lags GROUP BY ALL
+"""
+
+UNLISTED_SECURITY_TICKS_SQL = """
+WITH ids AS (
+  SELECT 'market_quotes' AS table_name, security_id FROM market_quotes
+  UNION ALL SELECT 'trade_executions', security_id FROM trade_executions)
+SELECT table_name, security_id, count(*) AS rows,
+       upper(regexp_replace(security_id, '^\\s+|\\s+$', '', 'g')) IN (SELECT security_id FROM listed_securities) AS near_listed
+FROM ids
+WHERE security_id IS NOT NULL AND security_id NOT IN (SELECT security_id FROM listed_securities)
+GROUP BY ALL
+"""
+
+INACTIVE_SECURITY_TRADES_SQL = f"""
+SELECT security_id, {_DAY.format('execution_time')} AS trade_date, count(*) AS trades
+FROM trade_executions
+WHERE security_id IN (SELECT security_id FROM listed_securities WHERE NOT is_active)
+GROUP BY ALL
+"""
+
+DAILY_MARKET_ACTIVITY_SQL = f"""
+WITH q AS (
+  SELECT {_DAY.format('quote_time')} AS activity_date, security_id, count(*) AS quote_rows
+  FROM market_quotes WHERE quote_time IS NOT NULL AND security_id IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT {_DAY.format('execution_time')} AS activity_date, security_id, count(*) AS trade_rows,
+         CAST(min(execution_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_trade_time,
+         CAST(max(execution_time) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_trade_time,
+         min(execution_price) AS min_price, max(execution_price) AS max_price
+  FROM trade_executions WHERE execution_time IS NOT NULL AND security_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(q.activity_date, t.activity_date) AS activity_date,
+       coalesce(q.security_id, t.security_id) AS security_id,
+       coalesce(quote_rows, 0) AS quote_rows, coalesce(trade_rows, 0) AS trade_rows,
+       first_trade_time, last_trade_time, min_price, max_price
+FROM q FULL JOIN t ON q.activity_date = t.activity_date AND q.security_id = t.security_id
+"""

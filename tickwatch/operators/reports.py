@@ -65,3 +65,59 @@ def alert_feed_daily_summary(decoded: DataFrame) -> DataFrame:
     """Per UTC day of event_time, rule and severity (exact text): messages and distinct ids."""
     return decoded.groupBy(F.to_date("event_time").alias("event_date"), "fraud_type", "severity").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("event_id").alias("event_ids"))
+
+
+# Reference SQL (DuckDB dialect) over the detection output; `alerts` is a
+# placeholder for the alert table's query.
+def _over_alerts(body: str) -> str:
+    from tickwatch.operators.rules import ALERT_DETECTION_BATCH_SQL
+    return "WITH alerts AS (" + ALERT_DETECTION_BATCH_SQL + ")\n" + body
+
+
+ALERT_COUNTS_DAILY_SQL = _over_alerts("""
+SELECT CAST(event_time AS DATE) AS event_date, security_id, fraud_type, severity,
+       count(*) AS alert_rows, count(DISTINCT event_id) AS alert_ids
+FROM alerts GROUP BY ALL
+""")
+
+TOP_ALERTED_SECURITIES_SQL = _over_alerts("""
+, per_sec AS (
+  SELECT security_id, count(DISTINCT event_id) AS alert_ids,
+         count(DISTINCT CASE WHEN severity = 'HIGH' THEN event_id END) AS high_ids
+  FROM alerts WHERE security_id IS NOT NULL AND event_id IS NOT NULL GROUP BY security_id)
+SELECT CAST(row_number() OVER (ORDER BY alert_ids DESC, security_id) AS INTEGER) AS rank,
+       security_id, alert_ids, high_ids
+FROM per_sec ORDER BY alert_ids DESC, security_id LIMIT 10
+""")
+
+
+def _price_alerts_sql() -> str:
+    from tickwatch.operators.rules import PRICE_DEVIATION_ALERTS_SQL
+    return PRICE_DEVIATION_ALERTS_SQL
+
+
+PRICE_ALERT_FANOUT_SQL = "WITH pa AS (" + _price_alerts_sql() + """)
+SELECT event_id, min(security_id) AS security_id, count(*) AS alert_rows,
+       count(*) FILTER (WHERE severity = 'HIGH') AS high_rows,
+       count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_rows
+FROM pa WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+"""
+
+
+def _volume_alerts_sql() -> str:
+    from tickwatch.operators.rules import VOLUME_SPIKE_ALERTS_SQL
+    return VOLUME_SPIKE_ALERTS_SQL
+
+
+SPIKE_WINDOW_TRADES_SQL = "WITH v AS (" + _volume_alerts_sql() + """)
+SELECT v.event_id, e.security_id, e.execution_id, e.execution_price,
+       CAST(e.execution_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS execution_time
+FROM v JOIN trade_executions e
+  ON e.security_id IS NOT DISTINCT FROM v.security_id
+ AND CAST(e.execution_time AT TIME ZONE 'UTC' AS TIMESTAMP) >= v.event_time - INTERVAL 10 SECOND
+ AND CAST(e.execution_time AT TIME ZONE 'UTC' AS TIMESTAMP) < v.event_time
+"""
+
+DETECTION_BACKFILL_DAY_SQL = _over_alerts("""
+SELECT *, CAST(event_time AS DATE) AS event_date FROM alerts WHERE CAST(event_time AS DATE) = DATE '2026-03-04'
+""")
