@@ -174,7 +174,7 @@ def alert_page(feed: DataFrame, cursor: int = -1, max_events: int = 50) -> DataF
     The oldest unread records, corrupt ones flagged and their fields null.
     """
     after = feed.where(F.col("msg_offset") > F.lit(cursor))
-    ranked = rank_in_partition(decode_alerts(after))
-    return ranked.where(F.col("_rank") < F.lit(max_events)).select(
+    ranked = rank_in_partition(after, below=max_events)
+    return decode_alerts(ranked).select(
         "msg_partition", "msg_offset", "published_at", "event_id", "security_id", "fraud_type",
         "severity", "details", "event_time", "is_corrupt")
