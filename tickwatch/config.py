@@ -17,6 +17,11 @@ class DetectionConfig:
     watermark_seconds  tolerated event-time disorder of the live feeds
     bucket_ms        width of the time buckets that turn the interval join into an
                      equi-join; defaults to the lookback
+    pairing          how bounded tables evaluate the price and no-quote rules:
+                     "summary" (range-window summary per trade, pairs only for
+                     trades that can deviate; linear in the rows) or "join"
+                     (every pair; cheaper when quotes are sparse).  Streams
+                     always use the join.
     """
 
     lookback_ms: int = 100
@@ -26,6 +31,7 @@ class DetectionConfig:
     spike_threshold: int = 20
     watermark_seconds: int = 5
     bucket_ms: int | None = None
+    pairing: str = "summary"
 
     @property
     def join_bucket_ms(self) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
+from tickwatch.operators.lookback import lookback_summary, no_quote_rows
 
 QUOTE_PAIR_COLUMNS = ["quote_id", "bid_price", "ask_price", "quote_time"]
 
@@ -107,8 +108,12 @@ def trades_without_recent_quote(trades: DataFrame, quotes: DataFrame,
     """Trade rows of the left pairs whose quote_id is null.
 
     This is the rule's null test, not an anti join: a paired quote whose own
-    quote_id is null lists the trade too, once per such quote.
+    quote_id is null lists the trade too, once per such quote.  Bounded tables
+    are answered from the lookback summary, without pairing.
     """
+    if not trades.isStreaming and cfg.pairing == "summary":
+        return no_quote_rows(lookback_summary(trades, quotes, cfg), trades).select(
+            "execution_id", "security_id", "execution_price", "execution_time")
     return (
         interval_join(trades, quotes, "left", cfg, quote_columns=["quote_id", "quote_time"])
         .where(F.col("quote_id").isNull())
