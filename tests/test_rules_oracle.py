@@ -2,25 +2,30 @@
 
 import pytest
 
+from tickwatch.config import DetectionConfig
+from tickwatch.operators import interval_join as ij
 from tickwatch.operators import rules, windows
 from tickwatch.sources import tables
 from tests.helpers import bag, duck, naive
 
 CASES = [
-    ("price_deviation", lambda t, q: rules.price_deviation_alerts(t, q), rules.PRICE_DEVIATION_ALERTS_SQL),
-    ("no_recent_quote", lambda t, q: rules.no_recent_quote_alerts(t, q), rules.NO_RECENT_QUOTE_ALERTS_SQL),
-    ("volume_spike", lambda t, q: rules.volume_spike_alerts(t), rules.VOLUME_SPIKE_ALERTS_SQL),
-    ("trade_window_counts", lambda t, q: windows.trade_window_counts(t), rules.TRADE_WINDOW_COUNTS_SQL),
-    ("detection_batch", lambda t, q: rules.detect_alerts(t, q), rules.ALERT_DETECTION_BATCH_SQL),
+    ("price_deviation", lambda t, q, c: rules.price_deviation_alerts(t, q, c), rules.PRICE_DEVIATION_ALERTS_SQL),
+    ("no_recent_quote", lambda t, q, c: rules.no_recent_quote_alerts(t, q, c), rules.NO_RECENT_QUOTE_ALERTS_SQL),
+    ("trades_without_recent_quote", lambda t, q, c: ij.trades_without_recent_quote(t, q, c),
+     ij.TRADES_WITHOUT_RECENT_QUOTE_SQL),
+    ("volume_spike", lambda t, q, c: rules.volume_spike_alerts(t, c), rules.VOLUME_SPIKE_ALERTS_SQL),
+    ("trade_window_counts", lambda t, q, c: windows.trade_window_counts(t), rules.TRADE_WINDOW_COUNTS_SQL),
+    ("detection_batch", lambda t, q, c: rules.detect_alerts(t, q, c), rules.ALERT_DETECTION_BATCH_SQL),
 ]
 
 
+@pytest.mark.parametrize("pairing", ["join", "summary", "auto"])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd_dir, which, name, build, sql):
+def test_matches_reference_sql(spark, sf001, odd_dir, which, name, build, sql, pairing):
     base = sf001 if which == "sf" else odd_dir
     t, q = tables.trades(spark, base), tables.quotes(spark, base)
-    got = bag(build(t, q).collect())
+    got = bag(build(t, q, DetectionConfig(pairing=pairing)).collect())
     want = bag(naive(duck(base, ["market_quotes", "trade_executions"]).sql(sql).fetchall()))
     assert sum(want.values()) > 0
     assert got == want

@@ -18,10 +18,11 @@ class DetectionConfig:
     bucket_ms        width of the time buckets that turn the interval join into an
                      equi-join; defaults to the lookback
     pairing          how bounded tables evaluate the price and no-quote rules:
-                     "summary" (range-window summary per trade, pairs only for
-                     trades that can deviate; linear in the rows) or "join"
-                     (every pair; cheaper when quotes are sparse).  Streams
-                     always use the join.
+                     "summary" (as-of lookups and mid ranges per trade, pairs
+                     only for trades that need them; n log n in the rows),
+                     "join" (every pair; cheapest when quotes are sparse) or
+                     "auto" (measure quote density, then pick).  Streams always
+                     use the join.
     """
 
     lookback_ms: int = 100
@@ -31,7 +32,7 @@ class DetectionConfig:
     spike_threshold: int = 20
     watermark_seconds: int = 5
     bucket_ms: int | None = None
-    pairing: str = "summary"
+    pairing: str = "auto"
 
     @property
     def join_bucket_ms(self) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
-from tickwatch.operators.lookback import lookback_summary, no_quote_rows
+from tickwatch.operators.lookback import lookback_summary, unpaired_rows, use_summary
 
 QUOTE_PAIR_COLUMNS = ["quote_id", "bid_price", "ask_price", "quote_time"]
 
@@ -111,8 +111,12 @@ def trades_without_recent_quote(trades: DataFrame, quotes: DataFrame,
     quote_id is null lists the trade too, once per such quote.  Bounded tables
     are answered from the lookback summary, without pairing.
     """
-    if not trades.isStreaming and cfg.pairing == "summary":
-        return no_quote_rows(lookback_summary(trades, quotes, cfg), trades).select(
+    if use_summary(trades, quotes, cfg):
+        summary = lookback_summary(trades, quotes, cfg)
+        with_id_less = summary.where(F.col("_has_no_id")).select(*trades.columns)
+        paired = (interval_join(with_id_less, quotes, "inner", cfg, quote_columns=["quote_id", "quote_time"])
+                  .where(F.col("quote_id").isNull()).select(*trades.columns))
+        return unpaired_rows(summary, trades).unionByName(paired).select(
             "execution_id", "security_id", "execution_price", "execution_time")
     return (
         interval_join(trades, quotes, "left", cfg, quote_columns=["quote_id", "quote_time"])
