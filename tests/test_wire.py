@@ -86,3 +86,14 @@ def test_alert_decode(spark):
     assert rows[0].event_time == dt.datetime(2026, 3, 2, 13, 0, 0, 250000)
     assert rows[1].event_time is None and rows[1].security_id is None
     assert topics.alert_quarantine(feed).count() == 1
+
+
+def test_landing_stream_matches_batch_decode(spark, data_root):
+    import os
+    from collections import Counter
+    from tickwatch.plans import feeds
+    from tickwatch.sources import tables
+    base = os.path.join(data_root, "sf0.001")
+    landed = Counter(map(tuple, feeds.tick_feed_ingest(spark, base).collect()))
+    direct = Counter(map(tuple, topics.tick_feed_ingest(tables.ticks(spark, base)).collect()))
+    assert sum(direct.values()) > 0 and landed == direct

@@ -28,21 +28,35 @@ def tick_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.tick_rejects(_ticks(spark, base_dir))
 
 
-def tick_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.tick_feed_ingest(_ticks(spark, base_dir))
+def tick_feed_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Lands both feed topics with the checkpointed landing stream and returns the typed rows.
+
+    The stored topic records are the stream source, read from the earliest
+    offset; quotes, executions and the quarantine land as separate tables.  A
+    second start on the same checkpoint finds nothing new and lands nothing.
+    """
+    from tickwatch.schemas import TOPIC_RECORD
+    from tickwatch.streaming.landing import EXECUTIONS, QUOTES, read_landed, start_tick_landing
+    work = (root or scratch_path(spark, "tick-landing")).rstrip("/")
+    _ticks(spark, base_dir).select(*[f.name for f in TOPIC_RECORD.fields]).write.mode("overwrite").parquet(
+        f"{work}/topic")
+    stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{work}/topic")
+    for _ in range(2):
+        start_tick_landing(stream, f"{work}/landed", f"{work}/checkpoint",
+                           trigger={"availableNow": True}).awaitTermination()
+    typed = read_landed(spark, f"{work}/landed", QUOTES).unionByName(read_landed(spark, f"{work}/landed", EXECUTIONS))
+    return typed.select("topic", "msg_partition", "msg_offset", "record_id", "security_id",
+                        "bid_price", "ask_price", "execution_price", "event_time", "broker_time")
 
 
 def land_tick_topics(ticks: DataFrame, output_dir: str) -> None:
-    """Lands both feed topics: typed quotes, typed executions and the quarantine.
+    """Lands both feed topics in one batch: typed quotes, typed executions and the quarantine.
 
     The decode runs once: its result is cut into the three tables by one
     partitioned write, so no message is decoded twice.
     """
-    decoded = topics.decode_ticks(ticks)
-    table = (F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
-             .when(F.col("topic") == F.lit(topics.QUOTE_TOPIC), F.lit("quotes"))
-             .otherwise(F.lit("executions")))
-    (decoded.withColumn("table", table).drop("msg_key")
+    from tickwatch.streaming.landing import landed_table
+    (landed_table(topics.decode_ticks(ticks)).drop("msg_key")
      .write.mode("overwrite").partitionBy("table").parquet(output_dir))
 
 
