@@ -178,3 +178,99 @@ def alert_page(feed: DataFrame, cursor: int = -1, max_events: int = 50) -> DataF
     return decode_alerts(ranked).select(
         "msg_partition", "msg_offset", "published_at", "event_id", "security_id", "fraud_type",
         "severity", "details", "event_time", "is_corrupt")
+
+
+# Reference SQL (DuckDB dialect, alert_feed registered as a view).  Decoding,
+# polls of 50 per partition over all messages, first message per id and poll.
+_EVENT_TIME = "json_extract_string(js, '$.event_time')"
+_ALERT_BASE = f"""
+WITH raw AS (
+  SELECT msg_partition, msg_offset, CAST(published_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS published_at,
+         try(decode(msg_value)) AS txt
+  FROM alert_feed),
+checked AS (
+  SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt), false) AS is_json FROM raw),
+parsed AS (
+  SELECT *, NOT (is_json AND coalesce(json_type(CASE WHEN is_json THEN txt END) = 'OBJECT', false)) AS is_corrupt,
+         CASE WHEN is_json AND json_type(CASE WHEN is_json THEN txt END) = 'OBJECT' THEN txt END AS js
+  FROM checked),
+polled AS (
+  SELECT *, (row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) - 1) // 50 AS poll_no
+  FROM parsed),
+decoded AS (
+  SELECT msg_partition, msg_offset, published_at,
+         json_extract_string(js, '$.event_id') AS event_id,
+         json_extract_string(js, '$.security_id') AS security_id,
+         json_extract_string(js, '$.fraud_type') AS fraud_type,
+         json_extract_string(js, '$.severity') AS severity,
+         json_extract_string(js, '$.details') AS details,
+         CASE WHEN regexp_full_match({_EVENT_TIME}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+              THEN try_strptime({_EVENT_TIME}, '%Y-%m-%dT%H:%M:%S.%g') END AS event_time,
+         poll_no
+  FROM polled WHERE NOT is_corrupt),
+clocks AS (
+  SELECT msg_partition, poll_no, CAST(floor(epoch(max(published_at))) AS BIGINT) AS clock
+  FROM polled GROUP BY ALL),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY msg_partition, poll_no, event_id ORDER BY msg_offset) AS rn
+    FROM decoded) WHERE rn = 1),
+split AS (SELECT *, coalesce(severity = 'HIGH', false) AS urgent FROM kept),
+urgent AS (
+  SELECT msg_partition, poll_no, 'ALERT-' || coalesce(event_id, 'None') AS alert_id, 'HIGH' AS severity,
+         coalesce(fraud_type, 'None') || ': ' || coalesce(details, 'None') AS message, security_id
+  FROM split WHERE urgent),
+digests AS (
+  SELECT s.msg_partition, s.poll_no,
+         'DIGEST-' || coalesce(s.security_id, 'None') || '-' || CAST(c.clock AS VARCHAR) AS alert_id,
+         'MEDIUM' AS severity,
+         CAST(count(*) AS VARCHAR) || ' eventos ('
+           || string_agg(DISTINCT coalesce(s.fraud_type, 'None'), ', ' ORDER BY coalesce(s.fraud_type, 'None'))
+           || ')' AS message,
+         s.security_id
+  FROM split s JOIN clocks c USING (msg_partition, poll_no)
+  WHERE NOT s.urgent GROUP BY s.msg_partition, s.poll_no, s.security_id, c.clock),
+notes AS (SELECT * FROM urgent UNION ALL SELECT * FROM digests)
+"""
+
+ALERT_JSON_DECODE_SQL = _ALERT_BASE + "SELECT * EXCLUDE (poll_no) FROM decoded"
+INCREMENTAL_ALERT_READ_SQL = _ALERT_BASE + "SELECT * FROM decoded"
+ALERT_DEDUPE_PER_POLL_SQL = _ALERT_BASE + "SELECT * FROM kept"
+URGENT_DIGEST_SPLIT_SQL = _ALERT_BASE + "SELECT * FROM split"
+URGENT_NOTIFICATIONS_SQL = _ALERT_BASE + "SELECT * FROM urgent"
+SECURITY_DIGESTS_SQL = _ALERT_BASE + "SELECT * FROM digests"
+ALERT_TRIAGE_RUN_SQL = _ALERT_BASE + "SELECT * FROM notes"
+NOTIFICATION_VALIDATION_SQL = _ALERT_BASE + """
+SELECT *, alert_id IS NOT NULL AND severity IS NOT NULL AND message IS NOT NULL AND security_id IS NOT NULL AS valid
+FROM notes"""
+POLL_SUMMARY_SQL = _ALERT_BASE + """
+SELECT p.msg_partition, p.poll_no, count(*) FILTER (WHERE NOT p.is_corrupt) AS events,
+       coalesce(max(a.actions), 0) AS actions
+FROM polled p
+LEFT JOIN (SELECT msg_partition, poll_no, count(*) AS actions FROM notes GROUP BY ALL) a
+  USING (msg_partition, poll_no)
+GROUP BY p.msg_partition, p.poll_no"""
+MASKED_HIGH_ALERTS_SQL = _ALERT_BASE + """
+SELECT msg_partition, poll_no, event_id, min(msg_offset) AS kept_offset,
+       arg_min(severity, msg_offset) AS kept_severity,
+       min(msg_offset) FILTER (WHERE severity = 'HIGH') AS high_offset
+FROM decoded GROUP BY msg_partition, poll_no, event_id
+HAVING min(msg_offset) FILTER (WHERE severity = 'HIGH') IS NOT NULL
+   AND coalesce(arg_min(severity, msg_offset) <> 'HIGH', true)"""
+REPEAT_NOTIFIED_ALERTS_SQL = _ALERT_BASE + """
+SELECT event_id, count(DISTINCT (msg_partition, poll_no)) AS polls,
+       (SELECT count(*) FROM decoded d2 WHERE d2.event_id = k.event_id) AS messages
+FROM kept k WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(DISTINCT (msg_partition, poll_no)) >= 2"""
+TRIAGE_CONSUMER_LAG_SQL = """
+SELECT msg_partition, max(msg_offset) AS last_offset, count(*) AS unread,
+       CAST(arg_min(published_at, msg_offset) AT TIME ZONE 'UTC' AS TIMESTAMP) AS oldest_unread_at
+FROM alert_feed GROUP BY msg_partition"""
+ALERT_FEED_DAILY_SUMMARY_SQL = _ALERT_BASE + """
+SELECT CAST(event_time AS DATE) AS event_date, fraud_type, severity, count(*) AS messages,
+       count(DISTINCT event_id) AS event_ids
+FROM decoded GROUP BY ALL"""
+ALERT_PAGE_SQL = _ALERT_BASE + """
+SELECT p.msg_partition, p.msg_offset, p.published_at, d.event_id, d.security_id, d.fraud_type, d.severity,
+       d.details, d.event_time, p.is_corrupt
+FROM polled p LEFT JOIN decoded d USING (msg_partition, msg_offset)
+WHERE p.poll_no = 0"""
