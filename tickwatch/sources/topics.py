@@ -123,3 +123,81 @@ def alert_quarantine(feed: DataFrame) -> DataFrame:
     """Corrupt alert messages with their partition, offset and raw bytes."""
     return decode_alerts(feed).where(F.col("is_corrupt")).select(
         "msg_partition", "msg_offset", "published_at", "msg_value")
+
+
+# Reference SQL (DuckDB dialect, tick_messages registered as a view): the same
+# decoding and reject rules, stated independently.
+_NUMBER = "-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
+_LOCAL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+
+
+def _price_sql(raw: str) -> tuple[str, str]:
+    rounded = f"round(try_cast({raw} AS DECIMAL(38, 18)), 2)"
+    ok = (f"({raw} IS NULL OR coalesce(regexp_full_match({raw}, '{_NUMBER}') "
+          f"AND abs({rounded}) < 100000000, false))")
+    return ok, f"CASE WHEN {raw} IS NOT NULL AND {ok} THEN CAST({rounded} AS DECIMAL(10, 2)) END"
+
+
+_BID_OK, _BID = _price_sql("bid_raw")
+_ASK_OK, _ASK = _price_sql("ask_raw")
+_PX_OK, _PX = _price_sql("px_raw")
+_TIME = (f"date_trunc('millisecond', CASE WHEN regexp_full_match(tm_raw, '{_LOCAL_TIME}') "
+         f"THEN try_cast(tm_raw AS TIMESTAMP) END)")
+
+_TICK_BASE = f"""
+WITH raw AS (
+  SELECT topic, msg_partition, msg_offset, msg_key, msg_value,
+         CAST(broker_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS broker_time, try(decode(msg_value)) AS txt
+  FROM tick_messages),
+checked AS (SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt), false) AS is_json FROM raw),
+obj AS (
+  SELECT *, CASE WHEN is_json AND json_type(CASE WHEN is_json THEN txt END) = 'OBJECT' THEN txt END AS js
+  FROM checked),
+fields AS (
+  SELECT *,
+         CASE WHEN topic = 'market_quotes' THEN json_extract_string(js, '$.quote_id')
+              ELSE json_extract_string(js, '$.execution_id') END AS record_id,
+         json_extract_string(js, '$.security_id') AS security_id,
+         CASE WHEN topic = 'market_quotes' THEN json_extract_string(js, '$.bid_price') END AS bid_raw,
+         CASE WHEN topic = 'market_quotes' THEN json_extract_string(js, '$.ask_price') END AS ask_raw,
+         CASE WHEN topic <> 'market_quotes' THEN json_extract_string(js, '$.execution_price') END AS px_raw,
+         CASE WHEN topic = 'market_quotes' THEN json_extract_string(js, '$.quote_time')
+              ELSE json_extract_string(js, '$.execution_time') END AS tm_raw
+  FROM obj),
+decoded AS (
+  SELECT *, {_BID} AS bid_price, {_ASK} AS ask_price, {_PX} AS execution_price, {_TIME} AS event_time,
+         CASE WHEN txt IS NULL THEN 'not_utf8'
+              WHEN js IS NULL THEN 'not_json_object'
+              WHEN NOT ({_BID_OK} AND {_ASK_OK} AND {_PX_OK}) THEN 'bad_price'
+              WHEN NOT (tm_raw IS NULL OR {_TIME} IS NOT NULL) THEN 'bad_time' END AS reason
+  FROM fields)
+"""
+
+TICK_REJECTS_SQL = _TICK_BASE + """
+SELECT topic, msg_partition, msg_offset, msg_value, reason FROM decoded WHERE reason IS NOT NULL"""
+
+TICK_FEED_INGEST_SQL = _TICK_BASE + """
+SELECT topic, msg_partition, msg_offset, record_id, security_id, bid_price, ask_price, execution_price,
+       event_time, broker_time
+FROM decoded WHERE reason IS NULL"""
+
+QUOTE_SOURCE_SQL = _TICK_BASE + """
+SELECT msg_partition, msg_offset, record_id AS quote_id, security_id, bid_price, ask_price, event_time AS quote_time
+FROM decoded WHERE reason IS NULL AND topic = 'market_quotes'"""
+
+TRADE_SOURCE_SQL = _TICK_BASE + """
+SELECT msg_partition, msg_offset, record_id AS execution_id, security_id, execution_price,
+       event_time AS execution_time
+FROM decoded WHERE reason IS NULL AND topic = 'trade_executions'"""
+
+TICK_FEED_HEALTH_SQL = _TICK_BASE + """
+, resent AS (
+  SELECT topic, msg_partition, msg_offset,
+         row_number() OVER (PARTITION BY topic, msg_partition, msg_value ORDER BY msg_offset) > 1
+           AND msg_value IS NOT NULL AS is_resent
+  FROM decoded)
+SELECT d.topic, d.msg_partition, count(*) AS messages, count(d.reason) AS rejected,
+       count(*) FILTER (WHERE r.is_resent) AS resent, count(*) FILTER (WHERE d.msg_key IS NULL) AS null_keys,
+       min(d.msg_offset) AS min_offset, max(d.msg_offset) AS max_offset
+FROM decoded d JOIN resent r USING (topic, msg_partition, msg_offset)
+GROUP BY d.topic, d.msg_partition"""
