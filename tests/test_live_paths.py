@@ -2,7 +2,6 @@
 
 import time
 
-from pyspark.sql import functions as F
 
 from tickwatch.operators.sequencing import rank_in_partition
 from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS

@@ -1,6 +1,5 @@
 """Alert-topic queries against their reference SQL (DuckDB) over the stored alert feed."""
 
-import math
 
 import pytest
 
