@@ -117,13 +117,23 @@ def unpaired_rows(summary: DataFrame, trades: DataFrame) -> DataFrame:
     return summary.where(~F.col("_has_quote")).select(*trades.columns).unionByName(keyless)
 
 
+_DENSITY_CACHE: dict[tuple, int] = {}
+
+
 def quote_density(quotes: DataFrame, cfg: DetectionConfig = DEFAULT_DETECTION) -> int:
-    """Most quotes any security has in one lookback-wide time bucket (one aggregate job)."""
-    lookback_us = cfg.lookback_ms * 1000
-    row = (_valid_quotes(quotes)
-           .groupBy("security_id", F.expr(f"unix_micros(quote_time) div {lookback_us}"))
-           .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first())
-    return int(row[0] or 0)
+    """Most quotes any security has in one lookback-wide time bucket (one aggregate job).
+
+    Remembered per input (plan hash, input files and lookback), so several
+    queries over the same stored feeds in one session measure it once.
+    """
+    key = (quotes.semanticHash(), tuple(sorted(quotes.inputFiles())), cfg.lookback_ms)
+    if key not in _DENSITY_CACHE:
+        lookback_us = cfg.lookback_ms * 1000
+        row = (_valid_quotes(quotes)
+               .groupBy("security_id", F.expr(f"unix_micros(quote_time) div {lookback_us}"))
+               .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first())
+        _DENSITY_CACHE[key] = int(row[0] or 0)
+    return _DENSITY_CACHE[key]
 
 
 def use_summary(trades: DataFrame, quotes: DataFrame, cfg: DetectionConfig = DEFAULT_DETECTION) -> bool:
