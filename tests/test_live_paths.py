@@ -3,6 +3,8 @@
 import time
 
 
+from pyspark.sql import functions as F
+
 from tickwatch.operators.sequencing import rank_in_partition
 from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS
 from tickwatch.session import scratch_path
@@ -72,3 +74,23 @@ def test_rank_below_keeps_only_the_first_records(spark):
     df = spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "msg_partition int, msg_offset long")
     got = rank_in_partition(df, block=16, below=7).collect()
     assert sorted((r.msg_partition, r.msg_offset) for r in got) == [(p, o) for p in (0, 1) for o in offsets[:7]]
+
+
+def test_late_rows_are_dropped_and_counted(spark):
+    root = scratch_path(spark, "test-late")
+    # first micro-batch: executions at 100 s; second: one at 1 s, far behind the watermark
+    burst = [(f"e{i}", "S", d(10), ts(100000 + i)) for i in range(3)]
+    spark.createDataFrame(burst, TRADE_EXECUTIONS).write.parquet(f"{root}/trades")
+    stream = det.read_feed_folder(spark, f"{root}/trades", TRADE_EXECUTIONS, max_files_per_trigger=1)
+    empty = stream.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MARKET_QUOTES.fields])
+    alerts = det.detection_alerts(empty, stream, which=("volume",))
+    query = det.start_detection(alerts, f"{root}/alerts", f"{root}/chk", trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 90
+        spark.createDataFrame([("late", "S", d(10), ts(1000))], TRADE_EXECUTIONS).write.mode("append").parquet(
+            f"{root}/trades")
+        while time.time() < deadline and det.dropped_by_watermark(query) == 0:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert det.dropped_by_watermark(query) >= 1
