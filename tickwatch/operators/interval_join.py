@@ -103,25 +103,36 @@ def trade_quote_left_pairs(trades: DataFrame, quotes: DataFrame,
         "quote_id", "bid_price", "ask_price", "quote_time")
 
 
+def no_quote_trade_rows(trades: DataFrame, quotes: DataFrame,
+                        cfg: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
+    """Trade rows of the no-recent-quote test, one per alert, from the lookback summary.
+
+    A trade with no quote in its lookback (or no key) counts once; a trade with
+    an id-less quote in range is paired to count those quotes exactly; all
+    others count zero times.  Bounded tables only.
+    """
+    summary = lookback_summary(trades, quotes, cfg)
+    with_id_less = summary.where(F.col("_has_no_id")).select(*trades.columns)
+    paired = (interval_join(with_id_less, quotes, "inner", cfg, quote_columns=["quote_id", "quote_time"])
+              .where(F.col("quote_id").isNull()).select(*trades.columns))
+    return unpaired_rows(summary, trades).unionByName(paired)
+
+
 def trades_without_recent_quote(trades: DataFrame, quotes: DataFrame,
                                 cfg: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
     """Trade rows of the left pairs whose quote_id is null.
 
     This is the rule's null test, not an anti join: a paired quote whose own
-    quote_id is null lists the trade too, once per such quote.  Bounded tables
-    are answered from the lookback summary, without pairing.
+    quote_id is null lists the trade too, once per such quote.  Dense bounded
+    tables are answered from the lookback summary instead of pairing.
     """
+    columns = ["execution_id", "security_id", "execution_price", "execution_time"]
     if use_summary(trades, quotes, cfg):
-        summary = lookback_summary(trades, quotes, cfg)
-        with_id_less = summary.where(F.col("_has_no_id")).select(*trades.columns)
-        paired = (interval_join(with_id_less, quotes, "inner", cfg, quote_columns=["quote_id", "quote_time"])
-                  .where(F.col("quote_id").isNull()).select(*trades.columns))
-        return unpaired_rows(summary, trades).unionByName(paired).select(
-            "execution_id", "security_id", "execution_price", "execution_time")
+        return no_quote_trade_rows(trades, quotes, cfg).select(*columns)
     return (
         interval_join(trades, quotes, "left", cfg, quote_columns=["quote_id", "quote_time"])
         .where(F.col("quote_id").isNull())
-        .select("execution_id", "security_id", "execution_price", "execution_time")
+        .select(*columns)
     )
 
 
