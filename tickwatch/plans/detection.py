@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
 from tickwatch.operators import interval_join as ij
 from tickwatch.operators import reports, rules, windows
+from tickwatch.schemas import ALERT_COLUMNS
 from tickwatch.session import ensure_utc, scratch_path
 from tickwatch.sources import tables
 
@@ -126,14 +127,24 @@ def spike_window_trades(spark: SparkSession, base_dir: str,
     return reports.spike_window_trades(t, cfg)
 
 
-def alert_counts_daily(spark: SparkSession, base_dir: str,
+def alerts(spark: SparkSession, base_dir: str, alerts_path: str | None = None,
+           cfg: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
+    """The alert table: read from alerts_path when the detection job already wrote it,
+    otherwise computed from the feeds."""
+    if alerts_path:
+        ensure_utc(spark)
+        return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+    return detect(spark, base_dir, cfg)
+
+
+def alert_counts_daily(spark: SparkSession, base_dir: str, alerts_path: str | None = None,
                        cfg: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
-    return reports.alert_counts_daily(detect(spark, base_dir, cfg))
+    return reports.alert_counts_daily(alerts(spark, base_dir, alerts_path, cfg))
 
 
-def top_alerted_securities(spark: SparkSession, base_dir: str, k: int = 10,
+def top_alerted_securities(spark: SparkSession, base_dir: str, k: int = 10, alerts_path: str | None = None,
                            cfg: DetectionConfig = DEFAULT_DETECTION) -> DataFrame:
-    return reports.top_alerted_securities(detect(spark, base_dir, cfg), k)
+    return reports.top_alerted_securities(alerts(spark, base_dir, alerts_path, cfg), k)
 
 
 def day_alerts(trades: DataFrame, quotes: DataFrame, day: dt.date,

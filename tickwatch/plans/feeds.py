@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.operators import quality
-from tickwatch.plans.detection import detect
+from tickwatch.plans.detection import alerts
 from tickwatch.session import ensure_utc, scratch_path
 from tickwatch.sources import tables, topics, wire
 
@@ -97,9 +97,14 @@ def trade_publish(spark: SparkSession, base_dir: str, target: str | None = None)
     return _publish(spark, wire.trade_messages(tables.trades(spark, base_dir)), target, "trade-topic")
 
 
-def alert_sink_json(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Writes the detection job's alerts as unkeyed JSON messages to the alert topic folder."""
-    return _publish(spark, wire.alert_messages(detect(spark, base_dir)), target, "alert-topic")
+def alert_sink_json(spark: SparkSession, base_dir: str, target: str | None = None,
+                    alerts_path: str | None = None) -> DataFrame:
+    """Writes the detection job's alerts as unkeyed JSON messages to the alert topic folder.
+
+    alerts_path names an alert table already written by the detection job;
+    without it the alerts are computed from the feeds.
+    """
+    return _publish(spark, wire.alert_messages(alerts(spark, base_dir, alerts_path)), target, "alert-topic")
 
 
 def quote_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
