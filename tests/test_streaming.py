@@ -120,3 +120,10 @@ def test_backfill_rerun_leaves_table_unchanged(spark, tiny):
     b = Counter(map(tuple, detection.detection_backfill_day(spark, tiny, "2026-03-03", table_path=path).collect()))
     assert a == b and sum(a.values()) > 0
     assert spark.read.parquet(path).select("event_date").distinct().count() == 2
+
+
+def test_chunked_replay_equals_single_batch(spark, tiny):
+    one = Counter(map(tuple, streams.alert_detection_stream(spark, tiny).collect()))
+    daily = Counter(map(tuple, streams.detection_replay(
+        spark, tiny, ("price", "no_quote", "volume"), chunk_seconds=86400).collect()))
+    assert sum(one.values()) > 0 and daily == one
