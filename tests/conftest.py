@@ -34,5 +34,7 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables under TEST_DATA_DIR")
+    return path

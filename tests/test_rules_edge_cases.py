@@ -6,6 +6,7 @@ from tickwatch.operators import rules
 from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS
 from tests.helpers import d, ts
 
+# Made-up quotes and trades for this test.
 # (case, quotes [(quote_id, bid, ask, ms)], trade (price, ms), expected [(type, severity)])
 CASES = [
     ("c01", [("q", 99.99, 100.01, 0)], (100.00, 50), []),

@@ -17,6 +17,7 @@ def _msg(event_id, security, fraud_type, severity, details):
                        "event_time": "2024-01-01T00:00:00.000"}).encode()
 
 
+# made-up alert messages for this test
 POLL = [
     ("PDEV-1", "A", "PRICE_DEVIATION", "MEDIUM", "d1"),
     ("PDEV-1", "A", "PRICE_DEVIATION", "HIGH", "d2"),
