@@ -93,3 +93,14 @@ def test_null_times_never_pair(spark):
     assert rules.price_deviation_alerts(trades, quotes).count() == 0
     assert rules.no_recent_quote_alerts(trades, quotes).count() == 1
     assert rules.volume_spike_alerts(trades.where(F.lit(True))).count() == 0
+
+
+def test_top_alerted_counts_securities_without_ids(spark):
+    from tickwatch.operators.reports import top_alerted_securities
+    from tickwatch.schemas import FRAUD_ALERTS
+    # made-up alert rows for this test
+    rows = [("a1", "S1", "NO_RECENT_QUOTE", "HIGH", "d", ts(0)), ("a1", "S1", "PRICE_DEVIATION", "MEDIUM", "d", ts(0)),
+            ("a2", "S1", "PRICE_DEVIATION", "MEDIUM", "d", ts(0)), (None, "S2", "VOLUME_SPIKE", "MEDIUM", "d", ts(0)),
+            ("a3", None, "VOLUME_SPIKE", "MEDIUM", "d", ts(0))]
+    got = [tuple(r) for r in top_alerted_securities(spark.createDataFrame(rows, FRAUD_ALERTS)).collect()]
+    assert got == [(1, "S1", 2, 1), (2, "S2", 0, 0)]

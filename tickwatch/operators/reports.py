@@ -21,14 +21,17 @@ def alert_counts_daily(alerts: DataFrame) -> DataFrame:
 def top_alerted_securities(alerts: DataFrame, k: int = 10) -> DataFrame:
     """The k securities with the most distinct alert ids (ties by security_id), ranked 1..k.
 
-    Ids are collapsed per security first, so the ranking aggregate is a plain
-    count and sum; only the final top k rows are ordered.
+    Every security with a non-null id takes part, even one whose alerts all
+    lack an event_id (0 ids).  Ids are collapsed per security first, so the
+    ranking aggregate is a plain count and sum; only the final top k rows are
+    ordered.
     """
-    per_id = (alerts.where(F.col("security_id").isNotNull() & F.col("event_id").isNotNull())
+    per_id = (alerts.where(F.col("security_id").isNotNull())
               .groupBy("security_id", "event_id")
               .agg(F.max(F.coalesce(F.col("severity") == F.lit("HIGH"), F.lit(False)).cast("int")).alias("_high")))
     per_sec = per_id.groupBy("security_id").agg(
-        F.count(F.lit(1)).alias("alert_ids"), F.sum("_high").cast("long").alias("high_ids"))
+        F.count("event_id").alias("alert_ids"),
+        F.sum(F.when(F.col("event_id").isNotNull(), F.col("_high")).otherwise(F.lit(0))).cast("long").alias("high_ids"))
     top = per_sec.orderBy(F.col("alert_ids").desc(), F.col("security_id").asc()).limit(k)
     order = Window.orderBy(F.col("alert_ids").desc(), F.col("security_id").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "security_id",
@@ -84,7 +87,7 @@ TOP_ALERTED_SECURITIES_SQL = _over_alerts("""
 , per_sec AS (
   SELECT security_id, count(DISTINCT event_id) AS alert_ids,
          count(DISTINCT CASE WHEN severity = 'HIGH' THEN event_id END) AS high_ids
-  FROM alerts WHERE security_id IS NOT NULL AND event_id IS NOT NULL GROUP BY security_id)
+  FROM alerts WHERE security_id IS NOT NULL GROUP BY security_id)
 SELECT CAST(row_number() OVER (ORDER BY alert_ids DESC, security_id) AS INTEGER) AS rank,
        security_id, alert_ids, high_ids
 FROM per_sec ORDER BY alert_ids DESC, security_id LIMIT 10
