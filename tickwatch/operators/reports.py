@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
-from tickwatch.functions.text import id_time
+from tickwatch.functions.text import SPIKE_ID_PREFIX, id_time
+from tickwatch.operators.rules import (ALERT_DETECTION_BATCH_SQL, PRICE_DEVIATION_ALERTS_SQL,
+                                      VOLUME_SPIKE_ALERTS_SQL)
 from tickwatch.operators.windows import busy_windows, trade_window_counts
 
 
@@ -57,7 +59,7 @@ def spike_window_trades(trades: DataFrame, cfg: DetectionConfig = DEFAULT_DETECT
     """
     busy = busy_windows(trade_window_counts(trades, cfg.window_seconds), cfg.spike_threshold).select(
         F.col("security_id").alias("_sec"), F.col("window_start").alias("_ws"),
-        F.concat(F.lit("VOL-"), F.col("security_id"), F.lit("-"), id_time(F.col("window_end"))).alias("event_id"))
+        F.concat(F.lit(SPIKE_ID_PREFIX), F.col("security_id"), F.lit("-"), id_time(F.col("window_end"))).alias("event_id"))
     t = trades.where(F.col("execution_time").isNotNull()).withColumn(
         "_ws", F.window("execution_time", f"{cfg.window_seconds} seconds")["start"])
     joined = t.join(busy, t["security_id"].eqNullSafe(busy["_sec"]) & (t["_ws"] == busy["_ws"]))
@@ -70,10 +72,8 @@ def alert_feed_daily_summary(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_distinct("event_id").alias("event_ids"))
 
 
-# Reference SQL (DuckDB dialect) over the detection output; `alerts` is a
-# placeholder for the alert table's query.
+# Reference SQL (DuckDB dialect) over the detection output.
 def _over_alerts(body: str) -> str:
-    from tickwatch.operators.rules import ALERT_DETECTION_BATCH_SQL
     return "WITH alerts AS (" + ALERT_DETECTION_BATCH_SQL + ")\n" + body
 
 
@@ -94,12 +94,7 @@ FROM per_sec ORDER BY alert_ids DESC, security_id LIMIT 10
 """)
 
 
-def _price_alerts_sql() -> str:
-    from tickwatch.operators.rules import PRICE_DEVIATION_ALERTS_SQL
-    return PRICE_DEVIATION_ALERTS_SQL
-
-
-PRICE_ALERT_FANOUT_SQL = "WITH pa AS (" + _price_alerts_sql() + """)
+PRICE_ALERT_FANOUT_SQL = "WITH pa AS (" + PRICE_DEVIATION_ALERTS_SQL + """)
 SELECT event_id, min(security_id) AS security_id, count(*) AS alert_rows,
        count(*) FILTER (WHERE severity = 'HIGH') AS high_rows,
        count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_rows
@@ -107,12 +102,7 @@ FROM pa WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
 """
 
 
-def _volume_alerts_sql() -> str:
-    from tickwatch.operators.rules import VOLUME_SPIKE_ALERTS_SQL
-    return VOLUME_SPIKE_ALERTS_SQL
-
-
-SPIKE_WINDOW_TRADES_SQL = "WITH v AS (" + _volume_alerts_sql() + """)
+SPIKE_WINDOW_TRADES_SQL = "WITH v AS (" + VOLUME_SPIKE_ALERTS_SQL + """)
 SELECT v.event_id, e.security_id, e.execution_id, e.execution_price,
        CAST(e.execution_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS execution_time
 FROM v JOIN trade_executions e

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_TRIAGE, TriageConfig
+from tickwatch.functions import text as T
 from tickwatch.functions.text import or_none
 from tickwatch.operators.sequencing import rank_in_partition
 from tickwatch.sources.topics import DECODED_ALERT_COLUMNS, decode_alerts
@@ -76,7 +77,7 @@ def urgent_notifications(split: DataFrame) -> DataFrame:
     """One HIGH notification per urgent kept alert."""
     return split.where(F.col("urgent")).select(
         "msg_partition", "poll_no",
-        F.concat(F.lit("ALERT-"), or_none(F.col("event_id"))).alias("alert_id"),
+        F.concat(F.lit(T.URGENT_ID_PREFIX), or_none(F.col("event_id"))).alias("alert_id"),
         F.lit("HIGH").alias("severity"),
         F.concat(or_none(F.col("fraud_type")), F.lit(": "), or_none(F.col("details"))).alias("message"),
         F.col("security_id"),
@@ -92,10 +93,11 @@ def security_digests(split: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "msg_partition", "poll_no",
-        F.concat(F.lit("DIGEST-"), or_none(F.col("security_id")), F.lit("-"),
+        F.concat(F.lit(T.DIGEST_ID_PREFIX), or_none(F.col("security_id")), F.lit("-"),
                  F.col("_clock").cast("string")).alias("alert_id"),
         F.lit("MEDIUM").alias("severity"),
-        F.concat(F.col("_n").cast("string"), F.lit(" eventos ("), F.col("_types"), F.lit(")")).alias("message"),
+        F.concat(F.col("_n").cast("string"), F.lit(T.DIGEST_MESSAGE[1]), F.col("_types"),
+                 F.lit(T.DIGEST_MESSAGE[3])).alias("message"),
         F.col("security_id"),
     )
 
