@@ -16,7 +16,8 @@ from tests.helpers import d, ts
 def test_start_detection_on_folders_and_restart(spark):
     root = scratch_path(spark, "test-live")
     quotes = spark.createDataFrame([("q1", "S", d(99.99), d(100.01), ts(0))], MARKET_QUOTES)
-    trades = spark.createDataFrame([("e1", "S", d(103.5), ts(50)), ("e2", "S", d(100), ts(300))], TRADE_EXECUTIONS)
+    trades = spark.createDataFrame([("e1", "S", d(103.5), ts(50)), ("e2", "S", d(100), ts(300)),
+                                    (None, "S", d(100), ts(5000))], TRADE_EXECUTIONS)
     quotes.write.parquet(f"{root}/quotes")
     trades.write.parquet(f"{root}/trades")
 
@@ -35,10 +36,12 @@ def test_start_detection_on_folders_and_restart(spark):
         .write.mode("append").parquet(f"{root}/trades")
     run()
     run()  # a restart with nothing new adds nothing
-    got = sorted((r.event_id, r.severity) for r in det.read_json_alerts(spark, f"{root}/alerts").collect())
-    assert got == [("NOQ-e2", "HIGH"), ("PDEV-e1", "HIGH")]
-    raw = spark.read.text(f"{root}/alerts").collect()
-    assert all('"event_time":"1970' not in r.value for r in raw)
+    got = sorted((r.event_id or "", r.severity) for r in det.read_json_alerts(spark, f"{root}/alerts").collect())
+    assert got == [("", "HIGH"), ("NOQ-e2", "HIGH"), ("PDEV-e1", "HIGH")]
+    raw = [r.value for r in spark.read.text(f"{root}/alerts").collect()]
+    assert any('"event_id":null' in line for line in raw)
+    assert all(line.count('":') == 6 for line in raw)
+    assert any('"event_time":"2024-01-01T00:00:05.000"' in line for line in raw)
 
 
 def test_heartbeat_rows_on_a_live_feed(spark):
