@@ -127,3 +127,9 @@ def test_chunked_replay_equals_single_batch(spark, tiny):
     daily = Counter(map(tuple, streams.detection_replay(
         spark, tiny, ("price", "no_quote", "volume"), chunk_seconds=86400).collect()))
     assert sum(one.values()) > 0 and daily == one
+
+
+def test_auto_chunking_threshold(spark, tiny, monkeypatch):
+    assert streams.replay_chunk_seconds(spark, tiny, ("market_quotes", "trade_executions")) is None
+    monkeypatch.setattr(streams, "AUTO_CHUNK_ROWS", 10)
+    assert streams.replay_chunk_seconds(spark, tiny, ("market_quotes",)) == streams.AUTO_CHUNK_SECONDS
