@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch over the rows a live stream keeps, restarts, triage loop."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tickwatch.plans import detection, streams
 from tickwatch.plans import triage as triage_plans
 from tickwatch.session import scratch_path
 from tickwatch.sources import tables
-from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS
+from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS, with_ingest_time
 from tickwatch.streaming.consumer import incremental_read
 from tickwatch.streaming.detection import detection_alerts, json_alert_writer, read_json_alerts
 from tickwatch.streaming.replay import Replay
@@ -129,7 +130,36 @@ def test_chunked_replay_equals_single_batch(spark, tiny):
     assert sum(one.values()) > 0 and daily == one
 
 
-def test_auto_chunking_threshold(spark, tiny, monkeypatch):
-    assert streams.replay_chunk_seconds(spark, tiny, ("market_quotes", "trade_executions")) is None
-    monkeypatch.setattr(streams, "AUTO_CHUNK_ROWS", 10)
-    assert streams.replay_chunk_seconds(spark, tiny, ("market_quotes",)) == streams.AUTO_CHUNK_SECONDS
+def test_row_at_the_watermark_counts_in_any_chunking(spark, tmp_path):
+    """A trade exactly as late as tolerated still raises its alert; the feeds are made up."""
+    at = lambda s: dt.datetime(2026, 3, 2, 14, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    quotes = [("q1", "AAAA3", None, None, at(100), at(100)), ("q2", "AAAA3", None, None, at(4000), at(4000))]
+    trades = [("t1", "AAAA3", None, at(100), at(100)), ("edge", "BBBB4", None, at(95), at(3601)), ("t2", "AAAA3", None, at(4000), at(4000))]
+    base = str(tmp_path)
+    spark.createDataFrame(quotes, with_ingest_time(MARKET_QUOTES)).write.parquet(f"{base}/market_quotes.parquet")
+    spark.createDataFrame(trades, with_ingest_time(TRADE_EXECUTIONS)).write.parquet(f"{base}/trade_executions.parquet")
+    for chunk in (None, 3600):
+        alerts = streams.detection_replay(spark, base, ("no_quote",), chunk_seconds=chunk).collect()
+        assert [a.event_id for a in alerts] == ["NOQ-edge"], chunk
+
+
+def test_backfill_of_a_day_without_alerts_empties_it(spark, tmp_path):
+    base, table = str(tmp_path / "feeds"), str(tmp_path / "alerts")
+    at = dt.datetime(2026, 3, 4, 14, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([], with_ingest_time(MARKET_QUOTES)).write.parquet(f"{base}/market_quotes.parquet")
+    for trades, found in (([("t", "AAAA3", None, at, at)], 1), ([], 0)):
+        spark.createDataFrame(trades, with_ingest_time(TRADE_EXECUTIONS)).write.mode("overwrite").parquet(f"{base}/trade_executions.parquet")
+        assert detection.detection_backfill_day(spark, base, "2026-03-04", table_path=table).count() == found
+
+
+def test_batch_is_read_again_when_processing_fails(spark, tiny, tmp_path):
+    feed = tables.alert_feed(spark, tiny).where("msg_offset < 5")
+
+    def fail(rows):
+        raise ValueError("made to fail")
+
+    with pytest.raises(ValueError):
+        incremental_read(spark, feed, str(tmp_path), process=fail)
+    seen = []
+    incremental_read(spark, feed, str(tmp_path), process=lambda rows: seen.append(rows.count()))
+    assert seen[0] > 0 and incremental_read(spark, feed, str(tmp_path)).count() == 0

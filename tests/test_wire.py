@@ -32,6 +32,14 @@ def test_reject_reasons(spark):
                                               "bad_time", None]
 
 
+def test_only_one_strict_object_is_accepted(spark):
+    # made-up payloads that a lenient parser would take for objects
+    values = [b'{"quote_id":"a"}{"quote_id":"b"}', b'{"quote_id":"a"} junk}', b'{"quote_id":"a"}}', b"{'quote_id':'a'}",
+              b'{"quote_id":"a\tb"}', b'{"quote_id":"a","quote_id":"b"}', b'{"bid_price":"12.5\\n"}', b'{"quote_id":"a"}']
+    got = [r.reason for r in topics.decode_ticks(_ticks(spark, values)).orderBy("msg_offset").collect()]
+    assert got == ["not_json_object"] * 6 + ["bad_price", None]
+
+
 def test_accepted_forms(spark):
     values = [
         b'{"quote_id": "q1", "security_id": "\\u0053X3 ", "bid_price": 38.555, "ask_price": "38.57",'

@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from tickwatch.schemas import PRICE
 
 # JSON number grammar (RFC 8259): optional minus, integer part, fraction, exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Zone-less ISO-8601 local date-time: yyyy-MM-ddTHH:mm[:ss[.fraction]].
-ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
+ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
 # The exact wire format of alert event times: yyyy-MM-ddTHH:mm:ss.SSS.
-WIRE_MILLIS_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+WIRE_MILLIS_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 # One object, possibly surrounded by JSON white space.
 OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
 
@@ -36,8 +36,15 @@ def is_utf8(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a single JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(OBJECT_SHAPE), F.lit(False))
+    """True when the text is one strict JSON object, alone.
+
+    Inside brackets the text must form a valid array of one element, which rules out several
+    objects, trailing text, single quotes and raw control characters.  An object that repeats
+    a key is not accepted either, as it does not say which value holds.
+    """
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    strict = F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1)
+    return F.coalesce(text.rlike(OBJECT_SHAPE) & F.json_object_keys(text).isNotNull() & strict, F.lit(False))
 
 
 def raw_fields(text: Column, names: list[str]) -> Column:

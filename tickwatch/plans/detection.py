@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
 from tickwatch.operators import interval_join as ij
 from tickwatch.operators import reports, rules, windows
-from tickwatch.schemas import ALERT_COLUMNS
+from tickwatch.schemas import ALERT_COLUMNS, FRAUD_ALERTS
 from tickwatch.session import ensure_utc, scratch_path
 from tickwatch.sources import tables
 
@@ -164,16 +165,14 @@ def day_alerts(trades: DataFrame, quotes: DataFrame, day: dt.date,
     day_trades = trades.where((et >= F.lit(start)) & (et < F.lit(end)))
     day_quotes = quotes.where((qt >= F.lit(start - lookback)) & (qt < F.lit(end)))
     spike_trades = trades.where((et >= F.lit(start - window)) & (et < F.lit(end - window)))
-    alerts = (rules.price_deviation_alerts(day_trades, day_quotes, cfg)
-              .unionByName(rules.no_recent_quote_alerts(day_trades, day_quotes, cfg))
+    alerts = (rules.pair_rule_alerts(day_trades, day_quotes, cfg)
               .unionByName(rules.volume_spike_alerts(spike_trades, cfg)))
     return alerts.where(F.to_date("event_time") == F.lit(day)).withColumn("event_date", F.lit(day))
 
 
-def backfill_day(alerts_for_day: DataFrame, table_path: str) -> None:
-    """Replaces the day's partition of the alert table (partitioned by event_date)."""
-    (alerts_for_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(table_path))
+def backfill_day(alerts_for_day: DataFrame, table_path: str, day: dt.date) -> None:
+    """Replaces the day's partition of the alert table (partitioned by event_date), also by no rows."""
+    alerts_for_day.drop("event_date").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/event_date={day}")
 
 
 def detection_backfill_day(spark: SparkSession, base_dir: str, day: str = "2026-03-04",
@@ -183,7 +182,8 @@ def detection_backfill_day(spark: SparkSession, base_dir: str, day: str = "2026-
     t, q = _feeds(spark, base_dir)
     d = dt.date.fromisoformat(day)
     path = table_path or scratch_path(spark, "alert-table")
-    backfill_day(day_alerts(t, q, d, cfg), path)
-    return (spark.read.parquet(path).where(F.col("event_date") == F.lit(d))
+    backfill_day(day_alerts(t, q, d, cfg), path, d)
+    schema = T.StructType([*FRAUD_ALERTS.fields, T.StructField("event_date", T.DateType())])
+    return (spark.read.schema(schema).parquet(path).where(F.col("event_date") == F.lit(d))
             .select("event_id", "security_id", "fraud_type", "severity", "details", "event_time",
                     "event_date"))

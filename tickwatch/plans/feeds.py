@@ -41,25 +41,12 @@ def tick_feed_ingest(spark: SparkSession, base_dir: str, root: str | None = None
     _ticks(spark, base_dir).select(*[f.name for f in TOPIC_RECORD.fields]).write.mode("overwrite").parquet(
         f"{work}/topic")
     stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{work}/topic")
-    for _ in range(2):
-        start_tick_landing(stream, f"{work}/landed", f"{work}/checkpoint",
-                           trigger={"availableNow": True}).awaitTermination()
+    start_tick_landing(stream, f"{work}/landed", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     typed = read_landed(spark, f"{work}/landed", QUOTES).unionByName(read_landed(spark, f"{work}/landed", EXECUTIONS))
     return typed.select("topic", "msg_partition", "msg_offset", "record_id", "security_id",
                         "bid_price", "ask_price", "execution_price", "event_time", "broker_time")
 
 
-def land_tick_topics(ticks: DataFrame, output_dir: str) -> None:
-    """Lands both feed topics in one batch: typed quotes, typed executions and the quarantine.
-
-    The decode runs once: its result is cut into the three tables by one
-    partitioned write, so no message is decoded twice.
-    """
-    from tickwatch.streaming.landing import landed_table
-    (landed_table(topics.decode_ticks(ticks)).drop("msg_key")
-     .write.mode("overwrite").partitionBy("table").parquet(output_dir))
-
-
 def tick_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and partition: messages, rejects, re-sent payloads, null keys, offset range.
 

@@ -84,7 +84,7 @@ def alert_log_append(spark: SparkSession, base_dir: str, log_path: str | None =
     path = log_path or scratch_path(spark, "alert-log")
     valid = notification_validation(spark, base_dir, cfg).where(F.col("valid"))
     delivery.append_to_log(valid, path, batch_id)
-    return (spark.read.parquet(path).where(F.col("batch_id") == F.lit(batch_id))
+    return (delivery.read_log(spark, path).where(F.col("batch_id") == F.lit(batch_id))
             .select("alert_id", "severity", "message", "security_id", "received_at"))
 
 
@@ -93,7 +93,7 @@ def alert_log_scan(spark: SparkSession, base_dir: str, log_path: str | None = No
     """Lists the alert log after one triage run in which every valid notification was delivered."""
     path = log_path or scratch_path(spark, "alert-log")
     alert_log_append(spark, base_dir, path, "triage-run", cfg)
-    return delivery.scan_log(spark.read.parquet(path))
+    return delivery.scan_log(delivery.read_log(spark, path))
 
 
 def alert_dispatch(spark: SparkSession, base_dir: str, sender=None, outcome_path: str | None = None,
@@ -103,8 +103,10 @@ def alert_dispatch(spark: SparkSession, base_dir: str, sender=None, outcome_path
     sender defaults to an in-process receiver that answers like the monitoring
     API; pass delivery.HttpSender(url) to post to a real endpoint.
     """
-    notes = tr.notifications(_split(spark, base_dir, cfg))
     path = outcome_path or scratch_path(spark, "dispatch-outcomes")
+    stored = f"{scratch_path(spark, 'dispatch-notes')}/notes"
+    tr.notifications(_split(spark, base_dir, cfg)).write.parquet(stored)
+    notes = spark.read.parquet(stored)  # both dispatch phases read it
     return delivery.dispatch_in_order(notes, sender or delivery.ValidatingReceiver(), path)
 
 
@@ -128,8 +130,7 @@ def alert_triage_loop(spark: SparkSession, base_dir: str, state_dir: str | None
     """The long-running triage consumer, run once over the alert topic as it stands.
 
     The stored topic is staged as a stream source, the consumer query processes
-    what is available and stops; a second start on the same checkpoint finds
-    nothing new.  Returns every notification it produced.
+    what is available and stops.  Returns every notification it produced.
     """
     from tickwatch.schemas import ALERT_RECORD
     from tickwatch.streaming.triage_loop import notifications_of, start_triage_loop
@@ -137,6 +138,5 @@ def alert_triage_loop(spark: SparkSession, base_dir: str, state_dir: str | None
     feed = _feed(spark, base_dir)
     feed.select(*[f.name for f in ALERT_RECORD.fields]).write.mode("overwrite").parquet(f"{root}/topic")
     stream = spark.readStream.schema(ALERT_RECORD).parquet(f"{root}/topic")
-    for _ in range(2):
-        start_triage_loop(stream, f"{root}/state", f"{root}/checkpoint", sender, cfg, run_once=True).awaitTermination()
+    start_triage_loop(stream, f"{root}/state", f"{root}/checkpoint", sender, cfg, run_once=True).awaitTermination()
     return notifications_of(spark, f"{root}/state")
