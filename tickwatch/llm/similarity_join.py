@@ -28,7 +28,8 @@ from tickwatch.util import join_small
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-MAX_EXTRA = 3                  # how much longer than needed a prefix may get
+# How much longer than needed a prefix is.  The least keeps shingles shared by chance from making candidates.
+MIN_EXTRA, MAX_EXTRA = 2, 5
 # The order of shingles comes from about this many documents.  It affects speed, never results.
 ORDER_DOCUMENTS = 20_000
 COMMON_SHINGLES = 200_000
@@ -106,7 +107,7 @@ def prefixes(docs: DataFrame, common: Broadcast) -> DataFrame:
                         often = np.where(values[at] == shingles, times[at], 0)
                     order = np.lexsort((shingles, often))
                     base = n - _needed(n) + 1
-                    extra = min(MAX_EXTRA, n - base, int(np.log10(1 + often[order[:base]].sum())))
+                    extra = min(MAX_EXTRA, n - base, MIN_EXTRA + int(np.log10(1 + often[order[:base]].sum())))
                     chosen = shingles[order[:base + extra]]
                     parts.append((chosen, _signature(shingles), doc, n, extra))
                 if parts:
@@ -131,10 +132,17 @@ def _side(postings: DataFrame, name: str) -> DataFrame:
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs of sets that share as many prefix shingles as the shorter lengthening asks for."""
+    """Pairs of sets that share as many prefix shingles as the shorter lengthening asks for, and
+    whose shingles from the first shared one on still suffice."""
+    lesser = F.col("x_doc_id") < F.col("y_doc_id")
+    rest = lambda side: F.col(f"{side}_n") - F.col(f"{side}_place")
     counted = pairs.groupBy(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("x_extra", "y_extra")).alias("extra"))
-    return counted.where("shared > extra").select("a", "b")
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("x_extra", "y_extra")).alias("extra"),
+        F.min(F.col("x_n") + F.col("y_n")).alias("total"),
+        F.max(F.when(lesser, rest("x")).otherwise(rest("y"))).alias("a_rest"),
+        F.max(F.when(lesser, rest("y")).otherwise(rest("x"))).alias("b_rest"))
+    enough = F.least("a_rest", "b_rest") * (100 + MIN_PERCENT) >= F.col("total") * MIN_PERCENT
+    return counted.where((F.col("shared") > F.col("extra")) & enough).select("a", "b")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -179,8 +187,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     first = postings.groupBy("shingle").agg(F.min(F.struct("n", "doc_id", "place", "extra")).alias("x"))
     leaders = first.select("shingle", *[F.col(f"x.{c}").alias(f"x_{c}") for c in ("n", "doc_id", "place", "extra")])
     led = _side(postings, "y").join(leaders, "shingle").where("x_doc_id <> y_doc_id")
-    tried = staged(led.where(_may_be_similar("x", "y")).select(
-        F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct(), "leader-pairs")
+    tried = staged(_candidates(led.where(_may_be_similar("x", "y"))), "leader-pairs")
     links = staged(similar_pairs(named, tried), "leader-links")
 
     component = connected_components(links)
