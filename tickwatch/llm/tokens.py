@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|$)")
 
 
 def tokenizer_file(folder: str | None = None) -> Path:
@@ -16,6 +19,18 @@ def tokenizer_file(folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+class _Places(dict):
+    """Numbers words as they are first asked for, and lists those that are new."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+
 class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
@@ -23,7 +38,7 @@ class WordTokens:
     ids of a text are then those of its words in order.  At most `remember` words are kept.
     """
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 800_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -32,7 +47,7 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = _Places()
         self.sizes = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
@@ -40,16 +55,14 @@ class WordTokens:
         """Ids of all texts in a row, and where each text's begin, with the total at the end."""
         if len(self.places) > self.remember:
             self._forget()
-        words = [t.split() for t in texts]
-        every = [w for ws in words for w in ws]
-        places = self.places
-        new = [w for w in dict.fromkeys(every) if w not in places]
-        if new:
-            places.update(zip(new, range(len(places), len(places) + len(new))))
-            encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
+        # the tokenizer ignores case, and a full stop or comma behind a letter is a token of its own
+        words = [(t if b"<|" in t else _CLOSING.sub(b" \\1", t.lower())).split() for t in texts]
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        if new := self.places.new:
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
             self.sizes = np.append(self.sizes, np.array([len(e) for e in encoded], dtype=np.int64))
             self.ids = np.append(self.ids, np.array([i for e in encoded for i in e], dtype=np.uint32))
-        at = np.fromiter(map(places.__getitem__, every), dtype=np.int64, count=len(every))
+            new.clear()
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         first = (np.cumsum(self.sizes) - self.sizes)[at]
