@@ -120,8 +120,8 @@ def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
         cover = np.array([covered[s] for s in sizes.tolist()]) / demand
         for size, factor in zip(sizes.tolist(), np.exp(-LEARNING_RATE * np.clip(cover / cover.mean() - 1, -1, 1))):
             price[size] *= float(factor)
-        # rounding: whole sequences of the fullest configurations, while their lengths last
-        for lengths in sorted(set(found.values()), key=lambda c: (-sum(c), -c[0])):
+        # rounding: whole sequences of full configurations, the longest pieces first, while their lengths last
+        for lengths in sorted(set(found.values()), key=lambda c: (-c[0], -sum(c))):
             if sum(lengths) < capacity - capacity // 1000:
                 break
             times = min(left.get(size, 0) // lengths.count(size) for size in set(lengths))
