@@ -5,9 +5,9 @@ shingle within short prefixes of that order; where a prefix holds common shingle
 many sets share, it is lengthened and more shared shingles are asked for (l more for l more).
 Pairs that get so far are compared in full.
 
-A group of copies never expands into all its pairs: equal sets count as one, the sets that
-share a prefix shingle are first compared with the smallest of them, and only sets that this
-leaves in different components are paired further.
+A group of copies never expands into all its pairs: equal sets count as one, and the sets that
+share prefix shingles are first compared with one leader each, in turns, until the pairs that lie across components are few or hardly
+fall any more.  All of those are then compared directly.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # How much longer than needed a prefix is.  The least keeps shingles shared by chance from making candidates.
 MIN_EXTRA, MAX_EXTRA = 2, 5
-# The order of shingles comes from about this many documents.  It affects speed, never results.
-ORDER_DOCUMENTS = 20_000
-COMMON_SHINGLES = 200_000
+# Shingles are counted, over all documents, in this many buckets by hash.
+BUCKETS = 1 << 20
+# Another turn of leaders follows if the last one left at most this share of the pairs.
+LEAST_FALL = 0.95
 BROADCAST_ROWS = 1_000_000
 
 
@@ -52,47 +53,51 @@ def _needed(n) -> int:
     return -(-MIN_PERCENT * n // 100)
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BUCKETS)).astype(np.int64)
+
+
 def _signature(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles), keepdims=True)).view(np.int64)[0]) if len(shingles) else 0
 
 
-def set_signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a hash of the whole set."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def set_summaries(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and a hash of the whole set for each row, and, in rows with a bucket,
+    how many of a task's sets hold a shingle of that bucket."""
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n_shingles", "signature", "bucket", "times"]
+        total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 sets = list(shingle_sets(texts))
+                total += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
+                none = pa.nulls(len(sets), pa.int64())
                 yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                                       pa.array([_signature(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "signature"])
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, signature long")
-
-
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in several of a bounded number of documents, by hash, and in how many."""
-    share = min(1.0, ORDER_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+                                       pa.array([_signature(s) for s in sets], pa.int64()), none, none], names=names)
+        used = np.flatnonzero(total)
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.record_batch([none, none, none, pa.array(used), pa.array(total[used])], names=names)
+    return docs.select("doc_id", "text").mapInArrow(
+        summarize, "doc_id long, n_shingles long, signature long, bucket long, times long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                found, times = np.unique(np.concatenate(list(shingle_sets(texts))), return_counts=True)
-                yield pa.record_batch([found.view(np.int64), times], names=["shingle", "times"])
 
-    counts = sample.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    rows = counts.where("times >= 3").orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    values = rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(values)
-    return values[order], rows["times"].to_numpy(dtype=np.int64)[order]
+def bucket_counts(summaries: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each bucket: BUCKETS numbers, whatever the size of the corpus."""
+    rows = summaries.where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("times")).toPandas()
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["times"].to_numpy(dtype=np.int64)
+    return counts
 
 
-def prefixes(docs: DataFrame, common: Broadcast) -> DataFrame:
+def prefixes(docs: DataFrame, often: Broadcast) -> DataFrame:
     """shingle, signature, doc_id, n, place and extra for each shingle in each document's prefix.
 
     `place` is the shingle's position in the global order within the set.  The prefix is `extra`
     longer than needed; extra grows with the logarithm of the sets that its common shingles lead to.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, times = common.value
+        counts = often.value
+        typical = np.median(counts)
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for first, texts in text_slices(batch["text"]):
@@ -101,13 +106,10 @@ def prefixes(docs: DataFrame, common: Broadcast) -> DataFrame:
                     n = len(shingles)
                     if not n:
                         continue
-                    often = np.zeros(n, dtype=np.int64)
-                    if len(values):
-                        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-                        often = np.where(values[at] == shingles, times[at], 0)
-                    order = np.lexsort((shingles, often))
+                    times = counts[_bucket(shingles)]
+                    order = np.lexsort((shingles, times))
                     base = n - _needed(n) + 1
-                    extra = min(MAX_EXTRA, n - base, MIN_EXTRA + int(np.log10(1 + often[order[:base]].sum())))
+                    extra = min(MAX_EXTRA, n - base, MIN_EXTRA + int(np.log10(1 + np.maximum(times[order[:base]] - 2 * typical, 0).sum())))
                     chosen = shingles[order[:base + extra]]
                     parts.append((chosen, _signature(shingles), doc, n, extra))
                 if parts:
@@ -131,6 +133,35 @@ def _side(postings: DataFrame, name: str) -> DataFrame:
     return postings.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in postings.columns if c != "shingle"])
 
 
+def _leader_pairs(postings: DataFrame, turn: int) -> DataFrame:
+    """The prefix shingles that each set shares with its leader, a set of another component.
+
+    A shingle is led by the set that has the fewest rarer ones: of edited copies, the least edited,
+    which is similar to most others.  Later turns see that less exactly and so find new leaders.
+    A set's leader is the one that leads it for most of its shingles and may be similar to it.
+    """
+    rest = [c for c in postings.columns if c != "shingle"]
+    first = postings.groupBy("shingle").agg(F.min(F.struct(
+        F.shiftright("place", 2 * turn).alias("rarer"), F.xxhash64("doc_id", F.lit(turn)).alias("drawn"), *rest)).alias("x"))
+    led = (_side(postings, "y").join(first.select("shingle", *[F.col(f"x.{c}").alias(f"x_{c}") for c in rest]), "shingle")
+           .where("x_component <> y_component").where(_may_be_similar("x", "y"))
+           .groupBy("y_doc_id", "x_doc_id").agg(F.count(F.lit(1)).alias("times"))
+           .groupBy("y_doc_id").agg(F.max(F.struct("times", "x_doc_id"))["x_doc_id"].alias("x_doc_id")))
+    return _side(postings, "y").join(led, "y_doc_id").join(_side(postings, "x"), ["shingle", "x_doc_id"])
+
+
+def _all_pairs(postings: DataFrame) -> DataFrame:
+    """Every two sets of different components that share a prefix shingle."""
+    return _side(postings, "x").join(_side(postings, "y"), "shingle").where("x_doc_id < y_doc_id and x_component <> y_component")
+
+
+def _count_pairs(postings: DataFrame) -> int:
+    """How many rows _all_pairs would return."""
+    sizes = postings.groupBy("shingle", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = sizes.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
+
+
 def _candidates(pairs: DataFrame) -> DataFrame:
     """Pairs of sets that share as many prefix shingles as the shorter lengthening asks for, and
     whose shingles from the first shared one on still suffice."""
@@ -174,33 +205,34 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    signed = staged(set_signatures(docs), "set-signatures")
+    summaries = staged(set_summaries(docs), "set-summaries")
+    signed = summaries.where("bucket is null").drop("bucket", "times")
     named = docs.where("doc_id is not null").select("doc_id", "text")
-    common = spark.sparkContext.broadcast(common_shingles(named))
-    found = prefixes(named, common)
+    found = prefixes(named, spark.sparkContext.broadcast(bucket_counts(summaries)))
     shared = (found.groupBy("shingle").agg(F.min("signature").alias("low"), F.max("signature").alias("high"))
               .where("low <> high").select("shingle"))
     postings = staged(join_small(found, staged(shared, "shared-shingles"), "shingle", max_rows=BROADCAST_ROWS)
                       .groupBy("shingle", "signature", "n", "place", "extra").agg(F.min("doc_id").alias("doc_id"))
                       .drop("signature"), "prefix-postings")
 
-    first = postings.groupBy("shingle").agg(F.min(F.struct("n", "doc_id", "place", "extra")).alias("x"))
-    leaders = first.select("shingle", *[F.col(f"x.{c}").alias(f"x_{c}") for c in ("n", "doc_id", "place", "extra")])
-    led = _side(postings, "y").join(leaders, "shingle").where("x_doc_id <> y_doc_id")
-    tried = staged(_candidates(led.where(_may_be_similar("x", "y"))), "leader-pairs")
-    links = staged(similar_pairs(named, tried), "leader-links")
-
-    component = connected_components(links)
-    placed = postings.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_sets = staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
-    across = _side(open_sets, "x").join(_side(open_sets, "y"), "shingle").where(
-        (F.col("x_doc_id") < F.col("y_doc_id")) & (F.col("x_component") != F.col("y_component")) & _may_be_similar("x", "y"))
-    rest = staged(_candidates(across).join(tried, ["a", "b"], "left_anti"), "cross-pairs")
-    links = links.union(similar_pairs(named, rest))
-
-    component = connected_components(links)
+    links = spark.createDataFrame([], "a long, b long")
+    left = postings.withColumn("component", F.col("doc_id"))
+    component = links.toDF("id", "component")
+    n_postings, n_pairs, turn, direct = postings.count(), _count_pairs(left), 0, False
+    while n_pairs:
+        pairs = _all_pairs(left) if direct else _leader_pairs(left, turn)
+        tried = staged(_candidates(pairs.where(_may_be_similar("x", "y"))), "candidates")
+        links = links.union(staged(similar_pairs(named, tried), "similar-pairs"))
+        component = connected_components(links)
+        if direct:
+            break
+        placed = postings.join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        left = staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
+        before, n_pairs, turn = n_pairs, _count_pairs(left), turn + 1
+        direct = n_pairs <= n_postings or n_pairs > LEAST_FALL * before
+
     representative = signed.where("n_shingles > 0").groupBy("n_shingles", "signature").agg(F.min("doc_id").alias("id"))
     return (signed.join(representative, ["n_shingles", "signature"], "left").join(component, "id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id")).alias("component_id")))
