@@ -6,8 +6,8 @@ many sets share, it is lengthened and more shared shingles are asked for (l more
 Pairs that get so far are compared in full.
 
 A group of copies never expands into all its pairs: equal sets count as one, and the sets that
-share prefix shingles are first compared with one leader each, in turns, until the pairs that lie across components are few or hardly
-fall any more.  All of those are then compared directly.
+share prefix shingles are first compared with one leader each, in turns, until the pairs that
+lie across components are few or hardly fall any more.  All of those are then compared directly.
 """
 
 from __future__ import annotations
@@ -83,9 +83,9 @@ def set_summaries(docs: DataFrame) -> DataFrame:
 
 def bucket_counts(summaries: DataFrame) -> np.ndarray:
     """How many sets hold a shingle of each bucket: BUCKETS numbers, whatever the size of the corpus."""
-    rows = summaries.where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("times")).toPandas()
+    rows = summaries.where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["times"].to_numpy(dtype=np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["times"].to_numpy()
     return counts
 
 
