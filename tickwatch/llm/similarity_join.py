@@ -122,10 +122,11 @@ def prefixes(docs: DataFrame, often: Broadcast) -> DataFrame:
         cut, "shingle long, signature long, doc_id long, n long, place long, extra long")
 
 
-def _may_be_similar(a: str, b: str) -> Column:
-    """Whether two sets can still overlap enough if this is one of their first shared shingles."""
+def _may_be_similar(a: str, b: str, first: bool = False) -> Column:
+    """Whether two sets can still overlap enough if this is their first shared shingle, or else one of the first."""
     col = lambda side, name: F.col(f"{side}_{name}")
-    reach = F.least(col(a, "n") - col(a, "place"), col(b, "n") - col(b, "place")) + F.least(col(a, "extra"), col(b, "extra"))
+    missed = F.lit(0) if first else F.least(col(a, "extra"), col(b, "extra"))
+    reach = F.least(col(a, "n") - col(a, "place"), col(b, "n") - col(b, "place")) + missed
     return reach * (100 + MIN_PERCENT) >= (col(a, "n") + col(b, "n")) * MIN_PERCENT
 
 
@@ -147,17 +148,33 @@ def _leader_pairs(postings: DataFrame, turn: int) -> DataFrame:
            .where("x_component <> y_component").where(_may_be_similar("x", "y"))
            .groupBy("y_doc_id", "x_doc_id").agg(F.count(F.lit(1)).alias("times"))
            .groupBy("y_doc_id").agg(F.max(F.struct("times", "x_doc_id"))["x_doc_id"].alias("x_doc_id")))
-    return _side(postings, "y").join(led, "y_doc_id").join(_side(postings, "x"), ["shingle", "x_doc_id"])
+    return _shared_shingles(postings, led)
+
+
+def _shared_shingles(postings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A row for each prefix shingle that a pair (x_doc_id, y_doc_id) shares."""
+    return _side(postings, "y").join(pairs, "y_doc_id").join(_side(postings, "x"), ["shingle", "x_doc_id"])
+
+
+def _leading(postings: DataFrame) -> DataFrame:
+    """The postings that can be the first shingle shared with a similar set: enough of the set follows."""
+    return postings.where((F.col("n") - F.col("place")) * 100 >= F.col("n") * MIN_PERCENT)
 
 
 def _all_pairs(postings: DataFrame) -> DataFrame:
-    """Every two sets of different components that share a prefix shingle."""
-    return _side(postings, "x").join(_side(postings, "y"), "shingle").where("x_doc_id < y_doc_id and x_component <> y_component")
+    """The shared prefix shingles of every two sets of different components that may be similar.
+
+    Pairs are found by their first shared shingle alone, which passes the strictest bound.
+    """
+    leading = _leading(postings)
+    met = (_side(leading, "x").join(_side(leading, "y"), "shingle").where("x_doc_id < y_doc_id and x_component <> y_component")
+           .where(_may_be_similar("x", "y", first=True)).select("x_doc_id", "y_doc_id").distinct())
+    return _shared_shingles(postings, met)
 
 
 def _count_pairs(postings: DataFrame) -> int:
-    """How many rows _all_pairs would return."""
-    sizes = postings.groupBy("shingle", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    """How many pairs of leading postings _all_pairs would look at."""
+    sizes = _leading(postings).groupBy("shingle", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
     pairs = sizes.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
     return int(pairs.agg(F.sum("pairs")).first()[0] or 0)
 
