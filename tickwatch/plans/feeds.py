@@ -16,12 +16,24 @@ def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.ticks(spark, base_dir)
 
 
-def quote_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.quote_source(_ticks(spark, base_dir))
+def _set_aside(ticks: DataFrame, topic: str, quarantine: str | None) -> None:
+    """Writes the topic's rejected messages with their reasons, replacing what the folder held."""
+    rejects = topics.tick_rejects(ticks.where(F.col("topic") == F.lit(topic)))
+    rejects.write.mode("overwrite").parquet(quarantine or scratch_path(ticks.sparkSession, f"{topic}-quarantine"))
 
 
-def trade_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.trade_source(_ticks(spark, base_dir))
+def quote_source(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The quote topic as typed rows; rejected messages go to the quarantine folder."""
+    ticks = _ticks(spark, base_dir)
+    _set_aside(ticks, topics.QUOTE_TOPIC, quarantine)
+    return topics.quote_source(ticks)
+
+
+def trade_source(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The execution topic as typed rows; rejected messages go to the quarantine folder."""
+    ticks = _ticks(spark, base_dir)
+    _set_aside(ticks, topics.TRADE_TOPIC, quarantine)
+    return topics.trade_source(ticks)
 
 
 def tick_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

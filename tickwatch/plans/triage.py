@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_TRIAGE, TriageConfig
 from tickwatch.operators import delivery, reports
 from tickwatch.operators import triage as tr
+from tickwatch.operators.sequencing import rank_in_partition
 from tickwatch.session import ensure_utc, scratch_path
 from tickwatch.sources import tables, topics
 
@@ -17,8 +18,11 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.alert_feed(spark, base_dir)
 
 
-def alert_json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.alert_json_decode(_feed(spark, base_dir))
+def alert_json_decode(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The typed alerts of the topic; corrupt messages replace what the quarantine folder held."""
+    feed = _feed(spark, base_dir)
+    topics.alert_quarantine(feed).write.mode("overwrite").parquet(quarantine or scratch_path(spark, "alert-quarantine"))
+    return topics.alert_json_decode(feed)
 
 
 def alert_page(spark: SparkSession, base_dir: str, cursor: int = -1, max_events: int = 50) -> DataFrame:
@@ -125,6 +129,29 @@ def alert_triage_run(spark: SparkSession, base_dir: str, state_dir: str | None =
                       sender, cfg)
 
 
+def notification_replay(spark: SparkSession, base_dir: str, output: str | None = None,
+                        cfg: TriageConfig = DEFAULT_TRIAGE) -> DataFrame:
+    """Every notification that the stored feeds would have led to, from detection to triage.
+
+    The alerts, in order of event time, are read as an alert topic of one partition.  Alerts and
+    notifications are written as tables below `output`; a rerun replaces them.
+    """
+    from tickwatch.plans.detection import alert_detection_batch
+    root = (output or scratch_path(spark, "notification-replay")).rstrip("/")
+    order = ["event_time", "event_id", "severity", "details", "security_id", "fraud_type"]
+    alerts = alert_detection_batch(spark, base_dir, f"{root}/alerts")
+    # Ids grow along the sorted rows but leave gaps between tasks; ranks close them.
+    (alerts.orderBy(*[F.asc_nulls_first(c) for c in order]).withColumn("msg_offset", F.monotonically_increasing_id())
+     .withColumn("msg_partition", F.lit(0)).write.mode("overwrite").parquet(f"{root}/topic"))
+    ranked = rank_in_partition(spark.read.parquet(f"{root}/topic"))
+    polled = ranked.withColumn("poll_no", F.expr(f"_rank div {int(cfg.poll_size)}")).drop("_rank")
+    clock = F.max(F.unix_seconds("event_time")).over(Window.partitionBy(*tr.POLL_KEY))
+    kept = tr.dedupe_per_poll(polled.withColumn("poll_clock", F.coalesce(clock, F.lit(0))))
+    notes = tr.notifications(tr.split_urgent(kept)).select("poll_no", "alert_id", "severity", "message", "security_id")
+    notes.write.mode("overwrite").parquet(f"{root}/notifications")
+    return spark.read.schema(notes.schema).parquet(f"{root}/notifications")
+
+
 def alert_triage_loop(spark: SparkSession, base_dir: str, state_dir: str | None = None, sender=None,
                       cfg: TriageConfig = DEFAULT_TRIAGE) -> DataFrame:
     """The long-running triage consumer, run once over the alert topic as it stands.
