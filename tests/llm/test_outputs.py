@@ -72,3 +72,9 @@ def test_configurations_cover_the_histogram():
             held[size] = held.get(size, 0) + times
     least = max(sum(s * n for s, n in histogram.items()) / 100, sum(n for s, n in histogram.items() if s > 50))
     assert held == histogram and sum(t for _, t in plan) <= 1.05 * least
+
+
+def test_a_long_piece_without_filler_does_not_spoil_the_plan():
+    histogram = {2088: 6000, 1104: 6000, 1064: 6000, 944: 12000}
+    assert sum(n for _, n in packing.configurations(histogram)) == 9000
+    assert sum(n for _, n in packing.configurations({**histogram, 4000: 1})) == 9001

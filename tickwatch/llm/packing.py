@@ -79,6 +79,17 @@ def _price(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.nda
     return best, take
 
 
+def _sums(sizes: list[int], capacity: int) -> int:
+    """Bit n is set if some of the sizes, each as often as needed, add up to n."""
+    sums = 1
+    for size in sizes:
+        step = size
+        while step <= capacity:
+            sums |= sums << step & (2 << capacity) - 1
+            step *= 2
+    return sums
+
+
 def _filling(first: int, take: np.ndarray, capacity: int) -> tuple[int, ...]:
     """The configuration that holds `first` and is worth most beside it."""
     chosen, room = [first], capacity - first
@@ -90,7 +101,18 @@ def _filling(first: int, take: np.ndarray, capacity: int) -> tuple[int, ...]:
 
 
 def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths in a sequence, number of such sequences), together holding the histogram exactly."""
+    """(lengths in a sequence, number of such sequences), together holding the histogram exactly.
+
+    Shorter pieces either wait until the longer ones have full configurations or do not, or best
+    fit places everything.  Which needs the fewest sequences depends on the histogram, so all
+    three are planned.
+    """
+    best_fit = sorted(_best_fit({size: n for size, n in histogram.items() if n > 0}, capacity), reverse=True)
+    plans = [_plan(histogram, capacity, waits=True), _plan(histogram, capacity, waits=False), best_fit]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(histogram: dict[int, int], capacity: int, waits: bool) -> list[tuple[tuple[int, ...], int]]:
     left = {size: n for size, n in histogram.items() if n > 0}
     plan: dict[tuple[int, ...], int] = {}
 
@@ -121,9 +143,14 @@ def configurations(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
         for size, factor in zip(sizes.tolist(), np.exp(-LEARNING_RATE * np.clip(cover / cover.mean() - 1, -1, 1))):
             price[size] *= float(factor)
         # rounding: whole sequences of full configurations, the longest pieces first, while their lengths last
+        full = capacity - capacity // 1000
+        sums = _sums(sizes.tolist(), capacity)
         for lengths in sorted(set(found.values()), key=lambda c: (-c[0], -sum(c))):
-            if sum(lengths) < capacity - capacity // 1000:
-                break
+            if sum(lengths) < full:
+                # other prices may still fill it, unless no lengths that are left can
+                if waits and (sums >> full - lengths[0]) & ((2 << capacity - full) - 1):
+                    break
+                continue
             times = min(left.get(size, 0) // lengths.count(size) for size in set(lengths))
             if times:
                 use(lengths, times)
