@@ -92,3 +92,27 @@ def test_pseudo_likelihood_prefers_the_corpus_order(spark):
     assert got[0].per_word > got[100].per_word and got[0].n_words == 240
     assert got[101].log_likelihood == 0 and got[102].per_word is None
     assert np.isclose(got[0].log_likelihood, got[1].log_likelihood)
+
+
+def test_pseudo_likelihood_tells_words_of_one_shape_apart(spark):
+    common = [f"{a}{b}{c}ing" for a in "bcdfghklmn" for b in "aeiou" for c in "klmnprst"]
+    rnd = random.Random(2)
+    docs = [(i, " ".join(rnd.choices(common, k=100)), None, None, None) for i in range(200)]
+    # made-up words of the same length and ending as the others
+    odd = [(900, " ".join(common[:40]), None, None, None), (901, " ".join(f"x{w[1:]}" for w in common[:40]), None, None, None)]
+    frame = sample.frame(spark, docs + odd)
+    model = pseudo_likelihood.train(frame)
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood.score(frame, model).collect()}
+    assert got[900] > got[901] + 2
+    # the same scores when no count travels with the network and all are joined
+    model.network.common, model.network.common_log = model.network.common[:0], model.network.common_log[:0]
+    joined = {r.doc_id: r.per_word for r in pseudo_likelihood.score(frame, model).collect()}
+    assert all(np.isclose(joined[i], got[i]) for i in got)
+
+
+def test_pseudo_likelihood_classes_grow_with_the_vocabulary(spark):
+    sizes = []
+    for n in (100, 40_000):
+        docs = sample.frame(spark, [(i, " ".join(f"w{j}" for j in range(i, n, 10)), None, None, None) for i in range(10)])
+        sizes.append(len(pseudo_likelihood.initial_network(pseudo_likelihood.word_counts(docs)).class_log))
+    assert sizes == [128, 256]

@@ -2,104 +2,142 @@
 
 The network predicts the class of each word from the two words on either side, with the word
 itself masked.  The most frequent words of the corpus are classes of their own; the others
-share classes by length and ending, within which a word's probability is one over the number
-of distinct words that the corpus has there.  Training is data-parallel: every partition
-descends from the common parameters on its own documents, and the results are averaged.
+share classes by length and ending, within which a word is as probable as it is frequent.
+The number of classes grows with the square root of the vocabulary; they are the leaves of a
+binary tree, so a prediction takes one decision per level.  The counts of all words stay in
+a Spark table.  Training is data-parallel: every partition descends from the common
+parameters on its own documents, and the results are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.llm.corpus import documents
+from tickwatch.llm.corpus import documents, staged
 from tickwatch.llm.hashing import Words, text_slices
 from tickwatch.session import ship_package
 
-FREQUENT_WORDS = 96
-SHAPES = 32
-CLASSES = FREQUENT_WORDS + SHAPES
-EDGE = CLASSES                   # stands for what lies outside the text
+MIN_CLASSES = 128
+LENGTHS = 8                      # word lengths told apart; the last one stands for all longer words
+ENDING_BITS = 12
+COMMON_WORDS = 200_000           # counts of up to so many words travel with the network, the others are joined
 NEIGHBOURS = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
-TRAIN_EVERY = 8                  # each document teaches with every eighth word
 BATCH = 2048
 RATE = 0.5
-_SHAPES = {"embed": (len(NEIGHBOURS), CLASSES + 1, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+TRAIN_EVERY = 8                  # each document teaches with every eighth word
+_PARAMETERS = ("embed", "out", "bias")
 
 
 def _shape(words: Words) -> np.ndarray:
-    """Class of each word among the infrequent ones: its length up to 8 and the last byte's low bits."""
+    """Length (up to LENGTHS) and ending of each word: the low six bits of its last byte, then those of the one before."""
     if not len(words.begin):
         return np.zeros(0, dtype=np.int64)
-    return np.minimum(words.end - words.begin - 1, 7) * 4 + (words.data[words.end - 1] & 3)
+    sizes = words.end - words.begin
+    before = np.where(sizes > 1, words.data[np.maximum(words.end - 2, 0)] & 63, 0).astype(np.int64)
+    return (np.minimum(sizes, LENGTHS) - 1) << ENDING_BITS | before << 6 | (words.data[words.end - 1] & 63)
+
+
+def _subtract_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """table[rows] -= values, also where rows repeat."""
+    order = np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable")
+    rows = rows.take(order)
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    table[rows[first]] -= np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 @dataclass
 class Network:
-    """frequent: sorted hashes of the frequent words; within: log-probability of a word in its class."""
+    """frequent: sorted hashes of the words that are classes of their own, at most 3/4 of all classes.
+
+    common and common_log: sorted hashes and log counts of common words.  class_log: the log
+    count of all words of a class, 0 for a word of its own.
+    """
 
     frequent: np.ndarray
-    within: np.ndarray
+    common: np.ndarray
+    common_log: np.ndarray
+    class_log: np.ndarray
     embed: np.ndarray
     out: np.ndarray
     bias: np.ndarray
 
+    @property
+    def levels(self) -> int:
+        return len(self.class_log).bit_length() - 1
+
     def classes(self, words: Words) -> np.ndarray:
-        found = _shape(words) + FREQUENT_WORDS
+        found = shape_class(_shape(words), len(self.class_log))
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, words.hashes), len(self.frequent) - 1)
             found = np.where(self.frequent[at] == words.hashes, at, found)
         return found
 
-    @staticmethod
-    def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The classes around each word, EDGE where the neighbour belongs to another text."""
+    def contexts(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The classes around each word; the number of classes where the neighbour belongs to another text."""
         place = np.arange(len(classes))
         sizes = np.diff(starts)
         first, last = np.repeat(starts[:-1], sizes), np.repeat(starts[1:], sizes)
-        around = np.full((len(classes), len(NEIGHBOURS)), EDGE)
+        around = np.full((len(classes), len(NEIGHBOURS)), len(self.class_log))
         for column, step in enumerate(NEIGHBOURS):
             inside = (place + step >= first) & (place + step < last)
             around[inside, column] = classes[place[inside] + step]
         return around
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(self.embed[i][around[:, i]] for i in range(len(NEIGHBOURS))))
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
+    def _forward(self, classes: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Hidden layer, tree nodes on the way to each class, their weights, the turns taken and the scores of a right turn."""
+        hidden = np.tanh(sum(self.embed[i].take(around[:, i], axis=0) for i in range(len(NEIGHBOURS))))
+        leaf = classes[:, None] + len(self.class_log)
+        down = np.arange(self.levels, 0, -1)
+        nodes, right = leaf >> down, (leaf >> (down - 1)) & 1
+        weights = self.out.take(nodes, axis=0)
+        return hidden, nodes, weights, right, np.matmul(weights, hidden[:, :, None])[:, :, 0] + self.bias.take(nodes)
 
     def log_probabilities(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """Log-probability of each word's class, less the log count of that class."""
         result = np.empty(len(classes))
         for a in range(0, len(classes), BATCH):
-            own = classes[a:a + BATCH]
-            _, scores = self._forward(around[a:a + BATCH])
-            result[a:a + BATCH] = scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(axis=1))
-        return result + self.within[classes]
+            *_, right, scores = self._forward(classes[a:a + BATCH], around[a:a + BATCH])
+            wrong = np.where(right == 1, -scores, scores)
+            result[a:a + BATCH] = -(np.maximum(wrong, 0) + np.log1p(np.exp(-np.abs(wrong)))).sum(axis=1)
+        return result - self.class_log[classes]
 
     def learn(self, classes: np.ndarray, around: np.ndarray) -> None:
         """One gradient step on the mean cross-entropy of a batch."""
-        hidden, scores = self._forward(around)
-        error = np.exp(scores)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(classes)), classes] -= 1
-        error *= RATE / len(classes)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        self.out -= hidden.T @ error
-        self.bias -= error.sum(axis=0)
+        hidden, nodes, weights, right, scores = self._forward(classes, around)
+        error = ((1 / (1 + np.exp(-scores)) - right) * (RATE / len(classes))).astype(np.float32)
+        back = np.matmul(error[:, None, :], weights)[:, 0] * (1 - hidden * hidden)
+        _subtract_rows(self.out, nodes.ravel(), (error[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH))
+        self.bias -= np.bincount(nodes.ravel(), error.ravel(), len(self.bias)).astype(np.float32)
         for i in range(len(NEIGHBOURS)):
-            np.subtract.at(self.embed[i], around[:, i], back)
+            _subtract_rows(self.embed[i], around[:, i], back)
+
+    def study(self, words: Words, random: np.random.Generator) -> int:
+        """Learns from every eighth word, in random order; returns their number."""
+        classes = self.classes(words)
+        around = self.contexts(classes, words.starts)
+        order = random.permutation(np.arange(0, len(classes), TRAIN_EVERY))
+        for a in range(0, len(order), BATCH):
+            at = order[a:a + BATCH]
+            self.learn(classes[at], around[at])
+        return len(order)
+
+
+def shape_class(shape: np.ndarray, classes: int) -> np.ndarray:
+    """Class of infrequent words by their shapes; the last quarter of the classes is theirs."""
+    endings = classes // 4 // LENGTHS
+    return (shape >> ENDING_BITS) * endings + shape % endings + classes // 4 * 3
 
 
-def word_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words' hashes and the in-class log-probabilities, from all words of the corpus."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word (its hash), shape and times of every distinct word, as a stored table."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch["text"], 16_000_000):
@@ -107,74 +145,111 @@ def word_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 found, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
                 yield pa.record_batch([found.view(np.int64), _shape(words)[first].astype(np.int32), times], names=["word", "shape", "times"])
 
-    counts = docs.select("text").mapInArrow(count, "word long, shape int, times long").groupBy("word", "shape").agg(F.sum("times").alias("times"))
-    counts = counts.persist()
-    try:
-        top = [r["word"] for r in counts.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).collect()]
-        kinds = {r["shape"]: r["n"] for r in counts.groupBy("shape").agg(F.count(F.lit(1)).alias("n")).collect()}
-    finally:
-        counts.unpersist()
-    within = np.zeros(CLASSES)
-    within[FREQUENT_WORDS:] = [-np.log(max(1, kinds.get(i, 1))) for i in range(SHAPES)]
-    return np.sort(np.array(top, dtype=np.int64).view(np.uint64)), within
+    counts = docs.select("text").mapInArrow(count, "word long, shape int, times long")
+    return staged(counts.groupBy("word", "shape").agg(F.sum("times").alias("times")), "word-counts")
 
 
-def train(docs: DataFrame) -> Network:
+def initial_network(counts: DataFrame) -> Network:
+    """A network that predicts every word by its frequency alone, whatever its neighbours."""
+    tiers = np.array(sorted(((r["times"], r["n"]) for r in counts.groupBy("times").agg(F.count(F.lit(1)).alias("n")).collect()), reverse=True),
+                     dtype=np.int64).reshape(-1, 2)
+    classes = max(MIN_CLASSES, 1 << int(np.ceil(np.sqrt(tiers[:, 1].sum()))).bit_length())
+    few = tiers[np.cumsum(tiers[:, 1]) <= COMMON_WORDS, 0]
+    common = counts.where(F.col("times") >= int(few[-1])) if len(few) else counts.limit(0)
+    common = common.toPandas().sort_values(["times", "word"], ascending=[False, True])
+    hashes, times = common["word"].to_numpy(np.int64).view(np.uint64), common["times"].to_numpy(np.int64)
+    own = np.argsort(hashes[:classes // 4 * 3])
+    order = np.argsort(hashes)
+
+    shapes = counts.groupBy("shape").agg(F.sum("times").alias("times")).toPandas()
+    total = np.bincount(shape_class(shapes["shape"].to_numpy(np.int64), classes), shapes["times"].to_numpy(float), classes)
+    total -= np.bincount(shape_class(common["shape"].to_numpy(np.int64)[:len(own)], classes), times[:len(own)], classes)
+    class_log = np.log(np.maximum(total, 1))
+    total[:len(own)] = times[own]
+    tree = np.append(np.zeros(classes), total + 0.5)
+    for node in range(classes - 1, 0, -1):
+        tree[node] = tree[2 * node] + tree[2 * node + 1]
+    bias = np.append(0, np.log(tree[3::2] / tree[2::2]))
+    random = np.random.default_rng(4)
+    return Network(hashes[own], hashes[order], np.log(times[order]), class_log,
+                   random.normal(0, 0.1, (len(NEIGHBOURS), classes + 1, WIDTH)).astype(np.float32),
+                   np.zeros((classes, WIDTH), np.float32), bias.astype(np.float32))
+
+
+@dataclass
+class Model:
+    """A trained network and the counts of all words it was trained on."""
+
+    network: Network
+    counts: DataFrame
+
+
+def train(docs: DataFrame) -> Model:
     """Fits the network to all documents; only averaged parameters reach the driver."""
     ship_package(docs.sparkSession)
-    random = np.random.default_rng(4)
-    network = Network(*word_classes(docs), **{k: random.normal(0, 0.1, s).astype(np.float32) for k, s in _SHAPES.items()})
+    counts = word_counts(docs)
+    network = initial_network(counts)
+    columns = [f"v{i}" for i in range(WIDTH)]
     for _ in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(network)
 
         def descend(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            start = shared.value
-            own = Network(start.frequent, start.within, start.embed.copy(), start.out.copy(), start.bias.copy())
+            own = replace(shared.value, **{k: getattr(shared.value, k).copy() for k in _PARAMETERS})
+            random = np.random.default_rng(5)
             seen = 0
             for batch in batches:
                 for _, texts in text_slices(batch["text"]):
-                    words = Words(texts)
-                    classes = own.classes(words)
-                    around = own.contexts(classes, words.starts)
-                    chosen = np.arange(0, len(classes), TRAIN_EVERY)
-                    for a in range(0, len(chosen), BATCH):
-                        at = chosen[a:a + BATCH]
-                        own.learn(classes[at], around[at])
-                    seen += len(chosen)
+                    seen += own.study(Words(texts), random)
             if seen:
-                values = np.concatenate([getattr(own, k).ravel() for k in _SHAPES]).astype(np.float64)
-                yield pa.record_batch([np.arange(len(values)), values * seen, np.full(len(values), float(seen))], names=["at", "value", "weight"])
+                values = np.concatenate([getattr(own, k).ravel() for k in _PARAMETERS]).reshape(-1, WIDTH).astype(np.float64) * seen
+                yield pa.record_batch([np.arange(len(values)), np.full(len(values), float(seen)), *values.T.copy()], names=["at", "weight", *columns])
 
-        means = (docs.select("text").mapInArrow(descend, "at long, value double, weight double")
-                 .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("at").toPandas()["value"].to_numpy())
+        means = (docs.select("text").mapInArrow(descend, "at long, weight double, " + ", ".join(f"{c} double" for c in columns))
+                 .groupBy("at").agg(*[(F.sum(c) / F.sum("weight")).alias(c) for c in columns]).toPandas().sort_values("at"))
         if not len(means):
-            return network
-        for name, shape in _SHAPES.items():
-            size = int(np.prod(shape))
-            setattr(network, name, means[:size].reshape(shape).astype(np.float32))
-            means = means[size:]
-    return network
+            break
+        values, trained = means[columns].to_numpy(np.float32).ravel(), {}
+        for name in _PARAMETERS:
+            old = getattr(network, name)
+            trained[name], values = values[:old.size].reshape(old.shape), values[old.size:]
+        network = replace(network, **trained)
+    return Model(network, counts)
 
 
-def score(docs: DataFrame, network: Network) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_words, log_likelihood (the sum over all words) and per_word for every row.
 
-    A null or empty text has no words, log-likelihood 0 and a null per_word.
+    A null or empty text has no words, log-likelihood 0 and a null per_word.  A word that the
+    model has never seen counts as seen once.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = docs.sparkSession.sparkContext.broadcast(model.network)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = shared.value
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 words = Words(texts)
-                classes = shared.value.classes(words)
-                each = shared.value.log_probabilities(classes, shared.value.contexts(classes, words.starts))
+                classes = network.classes(words)
+                each = network.log_probabilities(classes, network.contexts(classes, words.starts))
+                rare = np.flatnonzero(classes >= len(network.class_log) // 4 * 3)
+                if len(network.common):
+                    at = np.minimum(np.searchsorted(network.common, words.hashes[rare]), len(network.common) - 1)
+                    known = network.common[at] == words.hashes[rare]
+                    each[rare[known]] += network.common_log[at[known]]
+                    rare = rare[~known]
                 sums = np.diff(np.append(0.0, np.cumsum(each))[words.starts])
-                yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), pa.array(np.diff(words.starts), pa.int64()), sums],
-                                      names=["doc_id", "n_words", "log_likelihood"])
+                others = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, words.starts), pa.int32()), pa.array(words.hashes[rare].view(np.int64)))
+                yield pa.record_batch([batch["row"].slice(first, len(texts)), batch["doc_id"].slice(first, len(texts)),
+                                       pa.array(np.diff(words.starts), pa.int64()), sums, others],
+                                      names=["row", "doc_id", "n_words", "log_likelihood", "others"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, log_likelihood double")
+    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, n_words long, log_likelihood double, others array<long>"
+    judged = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(judge, schema), "class-likelihoods")
+    others = (judged.select("row", F.explode("others").alias("word")).join(model.counts.select("word", "times"), "word", "left")
+              .groupBy("row").agg(F.sum(F.log(F.coalesce("times", F.lit(1)))).alias("others_log")))
+    scored = judged.drop("others").join(others, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("others_log", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
