@@ -4,9 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwatch.llm import decontamination, language_id, pseudo_likelihood, quality, surrogates
+from tickwatch.llm.hashing import Words
 from tests.llm import sample
 
 
@@ -116,3 +118,13 @@ def test_pseudo_likelihood_classes_grow_with_the_vocabulary(spark):
         docs = sample.frame(spark, [(i, " ".join(f"w{j}" for j in range(i, n, 10)), None, None, None) for i in range(10)])
         sizes.append(len(pseudo_likelihood.initial_network(pseudo_likelihood.word_counts(docs)).class_log))
     assert sizes == [128, 256]
+
+
+def test_pseudo_likelihood_trains_on_every_word(spark, monkeypatch):
+    docs = sample.frame(spark, [(i, f"one two three w{i}", None, None, None) for i in range(50)])
+    network = pseudo_likelihood.initial_network(pseudo_likelihood.word_counts(docs))
+    words = Words(pa.array([r.text.encode() for r in docs.collect()], pa.large_binary()))
+    targets = []
+    monkeypatch.setattr(network, "learn", lambda classes, around: targets.extend(classes.tolist()))
+    assert network.study(words, np.random.default_rng(1)) == 200
+    assert sorted(targets) == sorted(network.classes(words).tolist())

@@ -32,7 +32,6 @@ WIDTH = 16
 ROUNDS = 2
 BATCH = 2048
 RATE = 0.5
-TRAIN_EVERY = 8                  # each document teaches with every eighth word
 _PARAMETERS = ("embed", "out", "bias")
 
 
@@ -120,10 +119,10 @@ class Network:
             _subtract_rows(self.embed[i], around[:, i], back)
 
     def study(self, words: Words, random: np.random.Generator) -> int:
-        """Learns from every eighth word, in random order; returns their number."""
+        """Learns from every word once, in random order; returns their number."""
         classes = self.classes(words)
         around = self.contexts(classes, words.starts)
-        order = random.permutation(np.arange(0, len(classes), TRAIN_EVERY))
+        order = random.permutation(len(classes))
         for a in range(0, len(order), BATCH):
             at = order[a:a + BATCH]
             self.learn(classes[at], around[at])
@@ -185,7 +184,7 @@ class Model:
 
 
 def train(docs: DataFrame) -> Model:
-    """Fits the network to all documents; only averaged parameters reach the driver."""
+    """Fits the network to every word of all documents; only averaged parameters reach the driver."""
     ship_package(docs.sparkSession)
     counts = word_counts(docs)
     network = initial_network(counts)
