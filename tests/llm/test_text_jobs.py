@@ -49,7 +49,7 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.predict_languages(sample.frame(spark, new), nothing).collect()} == {"und"}
 
 
-def test_benchmark_items_are_found_with_few_edits_only(spark):
+def test_benchmark_items_are_found_with_few_edits_or_in_part(spark):
     rnd = random.Random(5)
     item = " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(30))
     edited = item.replace(item[40:43], "zz", 1)
@@ -59,12 +59,21 @@ def test_benchmark_items_are_found_with_few_edits_only(spark):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     docs = sample.frame(spark, rows)
     found = sorted((r.doc_id, r.item_id, r.edits > 0) for r in decontamination.contaminated_documents(docs, benchmark).collect())
-    assert found == [(1, 7, False), (1, 7, False), (2, 7, True)]
+    assert found == [(1, 7, False), (1, 7, False), (2, 7, True), (3, 7, False)]
     clean = decontamination.without_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5]
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copied_part_and_short_items_are_found():
+    rnd = random.Random(6)
+    item = "".join(rnd.choices("abcdefgh", k=300))
+    index = decontamination.PassageIndex([(1, item), (2, "Name the largest moon of Saturn")])
+    for start in range(0, 232, 7):
+        assert index.search([b"x" * 50, f"yy{item[start:start + 69]}zz".encode()]) == [(1, 0, 0)], start
+    assert index.search([item[:40].encode(), b"qnamethelargestmoonofsaturntitan", b"namethelargestmoonofjupiter"]) == [(1, 1, 0)]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # made-up personal data
     rows = [(1, "Mr Adam Stone, a.stone@mail.example.com, +1 (961) 555-6946", None, None, "x"), (2, "call +1 961-555-6946 or A.STONE@mail.example.com", None, None, None),

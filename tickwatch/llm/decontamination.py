@@ -4,7 +4,8 @@ Both sides are compared as their lower-cased letters and digits, so case, punctu
 spacing do not matter.  By the q-gram lemma, a passage of m characters with at most k edits
 still shares m - q + 1 - k q of its q-grams with the original, all near one diagonal.  Shared
 q-grams are therefore counted in overlapping bands of diagonals, and only bands that reach
-the bound are aligned.
+the bound are aligned.  This is done for whole items and for overlapping regions of them, so
+that a copied part of an item is found too.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from tickwatch.sources.tables import read_table
 
 GRAM = 12
 EDIT_SHARE = 0.05
-MIN_CHARACTERS = 40          # shorter items would be found in clean text by chance
+EXACT_CHARACTERS = 40        # shorter items must occur without edits; those under GRAM would be found in any text
+REGION = 60                  # letters and digits, about 12 words
+REGION_STEP = 10             # so any copied REGION + REGION_STEP - 1 letters and digits hold a whole region
+REGION_EDITS = int(REGION * EDIT_SHARE)
 BLOCK_CHARACTERS = 2_000_000  # benchmark text that is searched for in one pass over the documents
 
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -41,12 +45,11 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = _plain(pa.array([t for _, t in items], pa.string()))
-        kept = [(i, t) for (i, _), t in zip(items, texts) if len(t) >= MIN_CHARACTERS]
+        kept = [(i, t) for (i, _), t in zip(items, texts) if len(t) >= GRAM]
         self.ids = [i for i, _ in kept]
         self.texts = [np.frombuffer(t, dtype=np.uint8) for _, t in kept]
         self.sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
-        self.edits = (self.sizes * EDIT_SHARE).astype(np.int64)
-        self.bound = np.maximum(1, self.sizes - GRAM + 1 - self.edits * GRAM)
+        self.edits = np.where(self.sizes < EXACT_CHARACTERS, 0, self.sizes * EDIT_SHARE).astype(np.int64)
         grams = [windows(_CODES[t], GRAM) for t in self.texts]
         hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
@@ -57,7 +60,10 @@ class PassageIndex:
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
-        """(text, item, edits) for each item found in a text, with its fewest edits."""
+        """(text, item, edits) for each item found in a text, whole or in part, with its fewest edits.
+
+        The edits are those of the whole item, or else of the region with the fewest.
+        """
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         ends = np.cumsum([len(t) for t in texts])
         grams = windows(_CODES[data], GRAM)
@@ -66,42 +72,59 @@ class PassageIndex:
         times = high - low
         at, first = np.repeat(at, times), np.repeat(low, times)
         entry = first + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
-        item = self.item[entry]
-        diagonal = at - self.place[entry] + self.sizes.max(initial=0)  # never negative
-        width = self.edits[item] + 1
         text = np.searchsorted(ends, at, side="right")
         inside = at + GRAM <= ends[text]
-        keys = []
-        for shift in (0, 1):
-            band = np.maximum(0, diagonal // width - shift)
-            keys.append(np.stack([text, item, band])[:, inside])
-        bands, counts = np.unique(np.concatenate(keys, axis=1), axis=1, return_counts=True)
-        text, item, band = bands[:, counts >= self.bound[bands[1]]]
-        if not len(text):
+        text, item, place, at = text[inside], self.item[entry[inside]], self.place[entry[inside]], at[inside]
+        if not len(at):
             return []
-        start = band * (self.edits[item] + 1) - self.sizes.max(initial=0)
-        edits = self._align(data, np.append(0, ends)[text], ends[text], item, start)
+        # too few shared q-grams anywhere in the text rule out the item and all its regions
+        _, pair, shared = np.unique(text * len(self.ids) + item, return_inverse=True, return_counts=True)
+        enough = shared[pair] >= np.minimum(_bound(self.sizes, self.edits)[item], _bound(REGION, REGION_EDITS))
+        text, item, place, diagonal = text[enough], item[enough], place[enough], (at - place)[enough]
+
+        found = self._matches(data, ends, text, item, np.zeros_like(item), diagonal, self.sizes, self.edits)
+        whole = np.isin(text * len(self.ids) + item, [t * len(self.ids) + i for t, i in found])
+        text, item, place, diagonal = text[~whole], item[~whole], place[~whole], diagonal[~whole]
+        parts = []
+        for back in range((REGION - GRAM) // REGION_STEP + 1):
+            start = (place // REGION_STEP - back) * REGION_STEP
+            holds = (start >= 0) & (place - start <= REGION - GRAM) & (start + REGION <= self.sizes[item])
+            parts.append(np.stack([text, item, start, diagonal])[:, holds])
+        same = np.ones_like(self.sizes)
+        found |= self._matches(data, ends, *np.concatenate(parts, axis=1), same * REGION, same * REGION_EDITS)
+        return [(t, i, e) for (t, i), e in found.items()]
+
+    def _matches(self, data: np.ndarray, ends: np.ndarray, text: np.ndarray, item: np.ndarray, part: np.ndarray, diagonal: np.ndarray,
+                 sizes: np.ndarray, edits: np.ndarray) -> dict[tuple[int, int], int]:
+        """Fewest edits by (text, item), from shared q-grams of the parts that start at `part` and have the item's `sizes` and `edits`."""
+        shift = self.sizes.max(initial=0)  # makes diagonals positive
+        keys = [np.stack([text, item, part, np.maximum(0, (diagonal + shift) // (edits[item] + 1) - lower)]) for lower in (0, 1)]
+        bands, counts = np.unique(np.concatenate(keys, axis=1), axis=1, return_counts=True)
+        text, item, part, band = bands[:, counts >= _bound(sizes, edits)[bands[1]]]
         fewest: dict[tuple[int, int], int] = {}
-        for t, i, e in zip(text.tolist(), item.tolist(), edits.tolist()):
-            if e <= self.edits[i]:
-                fewest[t, i] = min(e, fewest.get((t, i), e))
-        return [(t, i, e) for (t, i), e in fewest.items()]
-
-    def _align(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Fewest edits between each item and a passage that starts within two band widths of `start`.
+        if len(text):
+            start = band * (edits[item] + 1) - shift + part
+            cost = self._align(data, np.append(0, ends)[text], ends[text], item, part, start, sizes[item], edits[item])
+            for t, i, e in zip(text.tolist(), item.tolist(), cost.tolist()):
+                if e <= edits[i]:
+                    fewest[t, i] = min(e, fewest.get((t, i), e))
+        return fewest
+
+    def _align(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray, part: np.ndarray, start: np.ndarray,
+               sizes: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """Fewest edits between each part of an item and a passage that starts within two band widths of `start`.
 
         All candidates advance together, one item character at a time; column d of `cost` stands
-        for the diagonal start - edits + d.
+        for the diagonal start - slack + d.
         """
-        slack = self.edits[item]
         span = np.arange(int(4 * slack.max() + 3))
         usable = span[None, :] <= (4 * slack + 2)[:, None]
         far = np.int64(1 << 30)
         cost = np.where(usable, 0, far)
         result = np.full(len(item), far)
-        characters = np.zeros((len(item), int(self.sizes[item].max())), dtype=np.uint8)
-        for row, i in enumerate(item):
-            characters[row, :self.sizes[i]] = self.texts[i]
+        characters = np.zeros((len(item), int(sizes.max())), dtype=np.uint8)
+        for row, (i, a, n) in enumerate(zip(item.tolist(), part.tolist(), sizes.tolist())):
+            characters[row, :n] = self.texts[i][a:a + n]
         for place in range(characters.shape[1]):
             where = (start - slack + place)[:, None] + span
             differs = data[np.clip(where, 0, len(data) - 1)] != characters[:, place, None]
@@ -109,11 +132,16 @@ class PassageIndex:
             moved = cost + np.where(outside, 1, differs)
             moved[:, :-1] = np.minimum(moved[:, :-1], cost[:, 1:] + 1)
             cost = np.where(usable, np.minimum.accumulate(moved - span, axis=1) + span, far)
-            done = self.sizes[item] == place + 1
+            done = sizes == place + 1
             result[done] = cost[done].min(axis=1)
         return result
 
 
+def _bound(size, edits):
+    """Least number of q-grams that a passage of `size` characters shares with its edited copy."""
+    return np.maximum(1, size - GRAM + 1 - edits * GRAM)
+
+
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
     """Indexes of at most about BLOCK_CHARACTERS characters of items each, whatever the benchmark's size."""
     items, size = [], 0
@@ -130,8 +158,9 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and edits for each benchmark item (item_id, text) found in a document.
 
-    An item counts as found if at most EDIT_SHARE of its letters and digits differ.  Null and
-    empty texts match nothing, items under MIN_CHARACTERS letters and digits are not searched
+    An item counts as found if at most EDIT_SHARE of its letters and digits differ, or of those
+    of one of its regions; items under EXACT_CHARACTERS letters and digits must occur unedited.
+    Null and empty texts match nothing, items under GRAM letters and digits are not searched
     for, and repeated rows are reported each for itself.
     """
     spark = docs.sparkSession
@@ -157,7 +186,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, whose text holds no benchmark item."""
+    """The rows of `docs`, all columns, whose text holds no benchmark item and no region of one."""
     spark = docs.sparkSession
     ship_package(spark)
     for block in benchmark_blocks(benchmark):
