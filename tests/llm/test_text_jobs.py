@@ -33,6 +33,15 @@ def test_symbol_junk_is_an_outlier_and_prose_is_not(spark):
     assert quality.judge_documents(sample.frame(spark, [])).count() == 0
 
 
+def test_words_said_many_times_in_a_row_are_outliers(spark):
+    good = [r for r in sample.rows() if 20 <= len(sample.words(r[1])) < 1000]
+    # made-up texts that repeat each word or one of two lines
+    junk = [(1000 + i, " ".join(w for w in r[1].split() for _ in range(5 + i % 4)), r[2], "web", "") for i, r in enumerate(good[:6])]
+    junk += [(2000 + i, "\n".join([r[1].split()[0], " ".join(r[1].split())] + [r[1].split()[0]] * 9), r[2], "web", "") for i, r in enumerate(good[6:9])]
+    kept = {r.doc_id for r in quality.judge_documents(sample.frame(spark, good + junk)).where("kept").collect()}
+    assert kept == {r[0] for r in good}
+
+
 def _language(rnd, syllables):
     return " ".join("".join(rnd.choices(syllables, k=rnd.randint(1, 3))) for _ in range(60))
 

@@ -17,10 +17,10 @@ MAX_REPEAT_PERCENT = 30
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each whole text.
+    """Adds n_words, n_distinct_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words of each whole text.
 
-    word_chars counts code points in words, n_symbols the characters of SYMBOLS,
-    n_dup_lines the lines with a word that equal an earlier line, and n_repeat_words the
+    word_chars counts code points in words, n_symbols the characters of SYMBOLS, n_lines the
+    lines with a word, n_dup_lines those that equal an earlier line, and n_repeat_words the
     words inside an 8-word window that occurs at least twice in the text.  All are 0 for a
     null or empty text.  Takes doc_id, lang, source and text; other columns are dropped.
     """
@@ -33,6 +33,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     n = F.size("words")
     hashed = split.select(
         "doc_id", "lang", "source", "n_symbols", n.cast("long").alias("n_words"),
+        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"), F.size("lines").cast("long").alias("n_lines"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(n >= REPEAT_WINDOW, F.transform(F.sequence(F.lit(1), n - F.lit(REPEAT_WINDOW - 1)),
@@ -57,10 +58,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 # Outlier test.  Each feature's spread counts as at least its floor, so that a feature that
 # is constant among clean texts (no symbols, no repeats) does not turn every trace into an outlier.
-FEATURE_FLOORS = {"x_word_length": 0.06, "x_symbols": 0.3, "x_repeats": 0.08}
+FEATURE_FLOORS = {"x_word_length": 0.06, "x_symbols": 0.3, "x_repeats": 0.08, "x_distinct": 0.03, "x_lines": 0.08}
 CORE_SHARE = 0.75        # share of a group's documents that the estimate rests on
-CORE_FACTOR = 1.61       # makes the covariance of a normal sample's 75 % core unbiased, for 3 features
-MAX_DISTANCE = 30.0      # squared Mahalanobis distance; a normal document exceeds it once in a million
+CORE_FACTOR = 1.41       # makes the covariance of a normal sample's 75 % core unbiased, for 5 features
+MAX_DISTANCE = 36.0      # squared Mahalanobis distance; a normal document exceeds it once in a million
 MIN_GROUP = 30           # sources with fewer documents of a language share one estimate
 CONCENTRATION_STEPS = 4
 
@@ -72,7 +73,10 @@ def _features(stats: DataFrame) -> DataFrame:
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT),
         "x_word_length": F.log(chars / n),
         "x_symbols": F.log1p(F.col("n_symbols") * 100 / chars),
-        "x_repeats": F.col("n_repeat_words") / n})
+        "x_repeats": F.col("n_repeat_words") / n,
+        # by logarithms, since the plain share of distinct words falls with a text's length
+        "x_distinct": F.log(F.greatest("n_distinct_words", F.lit(1))) / F.log(F.greatest("n_words", F.lit(2))),
+        "x_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
 
 
 def _grouped(features: DataFrame) -> DataFrame:
@@ -89,21 +93,25 @@ def _pairs() -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(names) for b in names[i:]]
 
 
+def _inverted(estimate: DataFrame) -> DataFrame:
+    """Replaces the covariances cov_x_y by the entries inv_x_y of the inverse matrix, by sweeping one feature after the other."""
+    name = {pair: f"cov_{a}_{b}" for a, b in _pairs() for pair in ((a, b), (b, a))}
+    v = lambda x, y: F.col(name[x, y])
+    for k in FEATURE_FLOORS:
+        estimate = estimate.withColumns({
+            name[x, y]: -1 / v(k, k) if x == y == k else v(x, y) / v(k, k) if k in (x, y) else v(x, y) - v(x, k) * v(y, k) / v(k, k)
+            for x, y in _pairs()})
+    return estimate.select("cohort", *[f"mid_{x}" for x in FEATURE_FLOORS], *[(-v(x, y)).alias(f"inv_{x}_{y}") for x, y in _pairs()])
+
+
 def _distance() -> Column:
-    """Squared Mahalanobis distance of a row to its cohort's centre, by the adjugate of the 3 x 3 covariance."""
-    a, b, c = FEATURE_FLOORS
-    v = lambda x, y: F.col(f"cov_{x}_{y}")
-    minors = {(a, a): v(b, b) * v(c, c) - v(b, c) * v(b, c), (a, b): v(a, c) * v(b, c) - v(a, b) * v(c, c),
-              (a, c): v(a, b) * v(b, c) - v(a, c) * v(b, b), (b, b): v(a, a) * v(c, c) - v(a, c) * v(a, c),
-              (b, c): v(a, b) * v(a, c) - v(a, a) * v(b, c), (c, c): v(a, a) * v(b, b) - v(a, b) * v(a, b)}
-    determinant = v(a, a) * minors[a, a] + v(a, b) * minors[a, b] + v(a, c) * minors[a, c]
+    """Squared Mahalanobis distance of a row to its cohort's centre."""
     off = {x: F.col(x) - F.col(f"mid_{x}") for x in FEATURE_FLOORS}
-    total = sum((off[x] * off[y] * m * (1 if x == y else 2) for (x, y), m in minors.items()), F.lit(0.0))
-    return total / determinant
+    return sum((off[x] * off[y] * F.col(f"inv_{x}_{y}") * (1 if x == y else 2) for x, y in _pairs()), F.lit(0.0))
 
 
 def cohort_estimates(grouped: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and covariance of every cohort.
+    """Minimum-covariance-determinant centre and inverse covariance of every cohort.
 
     Starts from medians and median deviations, then repeats concentration steps: keep the
     CORE_SHARE of documents nearest to the current estimate and estimate again from them.
@@ -114,17 +122,17 @@ def cohort_estimates(grouped: DataFrame) -> DataFrame:
     spread = grouped.join(middle, "cohort").groupBy("cohort").agg(
         *[F.first(f"mid_{x}").alias(f"mid_{x}") for x in FEATURE_FLOORS],
         *[F.percentile_approx(F.abs(F.col(x) - F.col(f"mid_{x}")), 0.5, 1000).alias(f"off_{x}") for x in FEATURE_FLOORS])
-    estimate = staged(spread.select("cohort", *[f"mid_{x}" for x in FEATURE_FLOORS], *[
+    estimate = staged(_inverted(spread.select("cohort", *[f"mid_{x}" for x in FEATURE_FLOORS], *[
         (F.greatest(F.pow(F.col(f"off_{x}") * 1.4826, F.lit(2.0)), floor(x)) if x == y else F.lit(0.0)).alias(f"cov_{x}_{y}")
-        for x, y in _pairs()]), "cohort-start")
+        for x, y in _pairs()])), "cohort-start")
     for _ in range(CONCENTRATION_STEPS):
         placed = grouped.join(estimate, "cohort").select("cohort", *FEATURE_FLOORS, _distance().alias("distance"))
         reach = placed.groupBy("cohort").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach"))
         core = placed.join(reach, "cohort").where(F.col("distance") <= F.col("reach"))
-        estimate = staged(core.groupBy("cohort").agg(
+        estimate = staged(_inverted(core.groupBy("cohort").agg(
             *[F.avg(x).alias(f"mid_{x}") for x in FEATURE_FLOORS],
             *[(F.greatest(F.var_pop(x) * CORE_FACTOR, floor(x)) if x == y else F.covar_pop(x, y) * CORE_FACTOR)
-              .alias(f"cov_{x}_{y}") for x, y in _pairs()]), "cohort-estimate")
+              .alias(f"cov_{x}_{y}") for x, y in _pairs()])), "cohort-estimate")
     return estimate
 
 
@@ -132,8 +140,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """doc_id, the text statistics, base_failed and kept for every document.
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT % of the words in
-    repeated windows.  The others are kept unless their word length, symbol share and repeat
-    share lie too far from the robust centre of their language and source; a null language or
+    repeated windows.  The others are kept unless their word length and their shares of symbols,
+    repeats, distinct words and repeated lines lie too far from the robust centre of their language and source; a null language or
     source is a value of its own.  Rows that share a doc_id are judged each for itself.
     """
     features = staged(_grouped(staged(_features(text_statistics(docs)), "text-statistics")), "text-cohorts")
