@@ -97,6 +97,17 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert new[3] is None and new[4] == "plain prose" and re.fullmatch(r"(\d+\.){3}\d+ and (\d{4} ?){4}", new[None])
 
 
+def test_phone_groupings_and_key_formats_are_replaced(spark):
+    # made-up numbers and keys
+    phones = ["+33 6 12 34 56 78", "06 12 34 56 78", "+34 612 345 678", "+49 30 12345678", "030 12345678", "5551234567", "+1 961-555-6946"]
+    keys = ["ghp_" + "a1B2c3D4e5" * 3, "AKIA" + "Q7W8E9R0T1Y2U3I4", "sk-" + "Zx9Yw8Vu7T" * 3, "Ab3" * 12]
+    rows = [(i, f"see {entity} 2 times.", None, None, None) for i, entity in enumerate(phones + keys)]
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(sample.frame(spark, rows), "key").collect()}
+    for i, entity in enumerate(phones + keys):
+        shape = "".join("[0-9]" if c.isdigit() else "[A-Za-z]" if c.isalpha() else re.escape(c) for c in entity)
+        assert entity not in new[i] and re.fullmatch(f"see {shape} 2 times\\.", new[i]), (entity, new[i])
+
+
 def test_different_entities_get_different_surrogates(spark):
     people = [(i, f"Mrs {chr(65 + i % 26)}{'abcdefghij'[i // 26 % 10]}{'klmnopqrst'[i // 260]}", None, None, None) for i in range(2000)]
     new = surrogates.replace_entities(sample.frame(spark, people), "key").select(F.lower("text")).distinct().count()

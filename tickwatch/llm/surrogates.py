@@ -33,17 +33,31 @@ SYLLABLES = {
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+(?<=\.[A-Za-z]{2,24})"
 _ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-_SECRET = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[A-Fa-f0-9]{32,}(?![A-Za-z0-9])"
+# What common access keys begin with; surrogates keep it.
+_KEY_START = r"(?:sk-|pk-|[sr]k_(?:live|test)_|gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|AKIA|ASIA|AIza|eyJ)"
+_KEY = rf"(?<![A-Za-z0-9]){_KEY_START}[A-Za-z0-9_.-]{{15,}}(?<=[A-Za-z0-9_-])"
+_SECRET = (r"(?<![A-Za-z0-9])(?:(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[A-Fa-f0-9]{32,}"
+           r"|(?=[A-Za-z]*\d)(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]{32,})(?![A-Za-z0-9])")
 _CARD = r"(?<![\w])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w])"
-_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w])"
+# Groupings of North America, France and Spain, a German area code and number, any other number
+# with a country code, and ten digits without separators.
+_PHONE = "(?:" + "|".join((
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}",
+    r"(?<![\w+])(?:\+33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]?\d{2}){4}",
+    r"(?<![\w+])(?:\+34[ .-]?)?[6-9]\d{2}(?:[ .-]\d{3}[ .-]\d{3}|(?:[ .-]\d{2}){3})",
+    r"(?<![\w+])0\d{2,4}[ /-]\d{5,8}",
+    r"(?<![\w+])\+\d{1,3}(?:[ .()/-]{1,2}\d{1,5}){0,2}[ .()/-]{1,2}\d{5,10}",
+    r"(?<![\w+])\+\d{1,3}(?:[ .()/-]{1,2}\d{1,4})?(?:[ .()/-]{1,2}\d{2,4}){2,5}",
+    r"(?<![\w+])\+\d{8,15}",
+    r"(?<![\w+.])[2-9]\d{9}")) + r")(?![\w])"
 _NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
-ENTITY = "|".join((_EMAIL, _SECRET, _ADDRESS, _CARD, _PHONE, _NAME))
+ENTITY = "|".join((_EMAIL, _KEY, _SECRET, _ADDRESS, _CARD, _PHONE, _NAME))
 
 
 def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, "[^0-9]", ""))
     return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
-            .when(entity.rlike("^[A-Fa-f0-9]{32,}$"), "secret").when(entity.rlike(r"^\p{L}"), "name")
+            .when(entity.rlike(f"^(?:{_KEY_START}[A-Za-z0-9_.-]{{15,}}|[A-Za-z0-9]{{32,}})$"), "secret").when(entity.rlike(r"^\p{L}"), "name")
             .when((digits >= 13) & ~entity.startswith("+"), "card").otherwise("phone"))
 
 
@@ -97,8 +111,9 @@ def _surrogate(entity: Column, kind: Column, code: Column) -> Column:
     address = F.concat_ws(".", *[(F.pmod(number(6 * i + 1), F.lit(254)) + 1).cast("string") for i in range(4)])
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(country, same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), "abcdefabcdefabcd"))
+    start = F.regexp_extract(entity, f"^{_KEY_START}", 0)
     return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "phone", phone)
-            .when(kind == "name", _new_name(entity, code, number)).otherwise(same_format(entity, "abcdefabcdefabcd")))
+            .when(kind == "name", _new_name(entity, code, number)).otherwise(F.concat(start, same_format(F.substring(entity, F.length(start) + 1, F.length(entity)), "abcdefabcdefabcd"))))
 
 
 def _new_name(entity: Column, code: Column, number) -> Column:
@@ -145,7 +160,7 @@ def _taken_surrogates(found: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """The rows of `docs`, all columns, with each entity in `text` replaced by its surrogate.
 
-    Finds e-mail and IP addresses, phone and card numbers, hexadecimal secrets and names behind
+    Finds e-mail and IP addresses, phone and card numbers, access keys and other secrets, and names behind
     a form of address.  Texts without any stay as they are, null texts stay null.  The same
     key gives the same surrogates for the same corpus.
     """
