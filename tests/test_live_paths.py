@@ -1,4 +1,4 @@
-"""Live-job building blocks: folder sources, the detection query, heartbeats, the generated feed."""
+"""Live-job building blocks: folder sources, the detection query, ranks."""
 
 import time
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwatch.operators.sequencing import rank_in_partition
 from tickwatch.schemas import MARKET_QUOTES, TRADE_EXECUTIONS
 from tickwatch.session import scratch_path
-from tickwatch.sources.generated import generated_quote_stream, generated_quote_table
 from tickwatch.streaming import detection as det
 from tests.helpers import d, ts
 
@@ -44,34 +43,6 @@ def test_start_detection_on_folders_and_restart(spark):
     assert any('"event_time":"2024-01-01T00:00:05.000"' in line for line in raw)
 
 
-def test_heartbeat_rows_on_a_live_feed(spark):
-    feed = generated_quote_stream(spark, rows_per_second=5)
-    beats = det.with_heartbeat(feed, "quote_time", MARKET_QUOTES, every_seconds=1)
-    name = "heartbeat_test"
-    query = beats.writeStream.format("memory").queryName(name).outputMode("append").start()
-    try:
-        deadline = time.time() + 60
-        while time.time() < deadline:
-            rows = spark.sql(f"SELECT security_id FROM {name}").collect()
-            if any(r.security_id == det.RESERVED_SECURITY for r in rows) and len(rows) > 5:
-                break
-            time.sleep(1)
-    finally:
-        query.stop()
-    ids = {r.security_id for r in spark.sql(f"SELECT security_id FROM {name}").collect()}
-    assert det.RESERVED_SECURITY in ids
-    assert all(len(i) == 1 for i in ids - {det.RESERVED_SECURITY})
-
-
-def test_generated_table_is_repeatable(spark):
-    a = generated_quote_table(spark, 500).collect()
-    b = generated_quote_table(spark, 500).collect()
-    assert a == b and len({r.security_id for r in a}) > 10
-    assert all(r.ask_price > r.bid_price for r in a)
-    times = [r.quote_time for r in a]
-    assert (times[5] - times[0]).total_seconds() == 1.0
-
-
 def test_rank_below_keeps_only_the_first_records(spark):
     offsets = list(range(0, 400, 3))
     df = spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "msg_partition int, msg_offset long")

@@ -18,8 +18,8 @@ DEFAULT_BLOCK = 1 << 16
 
 def rank_in_partition(df: DataFrame, partition_col: str = "msg_partition",
                       offset_col: str = "msg_offset", rank_col: str = "_rank",
-                      block: int = DEFAULT_BLOCK, below: int | None = None) -> DataFrame:
-    """Adds rank_col: 0, 1, ... in offset order within each partition.
+                      block: int = DEFAULT_BLOCK, below: int | None = None, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Adds rank_col: 0, 1, ... in offset order within each partition; rows of one offset go by `ties`.
 
     With `below`, only records ranked below it are returned, and blocks that
     start at or past it are dropped before the per-block window, so taking the
@@ -33,7 +33,7 @@ def rank_in_partition(df: DataFrame, partition_col: str = "msg_partition",
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     if below is not None:
         bases = bases.where(F.col("_base") < F.lit(below))
-    within = Window.partitionBy(partition_col, "_blk").orderBy(offset_col)
+    within = Window.partitionBy(partition_col, "_blk").orderBy(offset_col, *ties)
     ranked = (
         staged.join(bases, [partition_col, "_blk"])
         .withColumn(rank_col, F.col("_base") + F.row_number().over(within) - F.lit(1))

@@ -160,10 +160,10 @@ def alert_triage_loop(spark: SparkSession, base_dir: str, state_dir: str | None
     what is available and stops.  Returns every notification it produced.
     """
     from tickwatch.schemas import ALERT_RECORD
-    from tickwatch.streaming.triage_loop import notifications_of, start_triage_loop
+    from tickwatch.streaming.triage_loop import notifications_of, triage_pass
     root = (state_dir or scratch_path(spark, "triage-loop")).rstrip("/")
     feed = _feed(spark, base_dir)
     feed.select(*[f.name for f in ALERT_RECORD.fields]).write.mode("overwrite").parquet(f"{root}/topic")
     stream = spark.readStream.schema(ALERT_RECORD).parquet(f"{root}/topic")
-    start_triage_loop(stream, f"{root}/state", f"{root}/checkpoint", sender, cfg, run_once=True).awaitTermination()
+    triage_pass(stream, f"{root}/state", f"{root}/checkpoint", sender, cfg)
     return notifications_of(spark, f"{root}/state")

@@ -52,6 +52,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def finished_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The ids N of the folders batch_id=N in `folder` that Spark finished writing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(path(f"{folder}/batch_id=*/_SUCCESS")) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> bool:
+    """Moves a finished folder to its final place in one step, so readers see all of it or nothing.
+
+    False, and nothing is moved, if the target is there already: an earlier try had got so far.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path(target)):
+        return False
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(staged), path(target)):
+        raise OSError(f"could not move {staged} to {target}")
+    return True
+
+
 _SHIPPED: set[str] = set()
 
 
