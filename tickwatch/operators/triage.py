@@ -108,6 +108,14 @@ def notifications(split: DataFrame) -> DataFrame:
             .unionByName(security_digests(split).withColumn("dispatch_rank", F.lit(1))))
 
 
+def carrying_notifications(polled: DataFrame) -> DataFrame:
+    """Polled alerts with alert_id, the notification that carries each; null for repeats of an id within a poll."""
+    kept = F.row_number().over(Window.partitionBy(*POLL_KEY, "event_id").orderBy("msg_offset")) == 1
+    urgent = F.concat(F.lit(T.URGENT_ID_PREFIX), or_none(F.col("event_id")))
+    digest = F.concat(F.lit(T.DIGEST_ID_PREFIX), or_none(F.col("security_id")), F.lit("-"), F.col("poll_clock").cast("string"))
+    return split_urgent(polled).withColumn("alert_id", F.when(kept, F.when(F.col("urgent"), urgent).otherwise(digest))).drop("urgent")
+
+
 def triage(feed: DataFrame, positions: DataFrame | None = None,
            cfg: TriageConfig = DEFAULT_TRIAGE) -> DataFrame:
     """Every poll's notifications (urgent, then digests) with msg_partition and poll_no."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,9 @@ def tick_feed_ingest(spark: SparkSession, base_dir: str, root: str | None = None
         f"{work}/topic")
     stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{work}/topic")
     start_tick_landing(stream, f"{work}/landed", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
-    typed = read_landed(spark, f"{work}/landed", QUOTES).unionByName(read_landed(spark, f"{work}/landed", EXECUTIONS))
+    same = {"quote_id": "record_id", "quote_time": "event_time", "execution_id": "record_id", "execution_time": "event_time"}
+    quotes, executions = (read_landed(spark, f"{work}/landed", table).withColumnsRenamed(same) for table in (QUOTES, EXECUTIONS))
+    typed = quotes.unionByName(executions, allowMissingColumns=True)
     return typed.select("topic", "msg_partition", "msg_offset", "record_id", "security_id",
                         "bid_price", "ask_price", "execution_price", "event_time", "broker_time")
 
@@ -80,7 +84,8 @@ def tick_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, messages: DataFrame, target: str | None, purpose: str) -> DataFrame:
-    path = target or scratch_path(spark, purpose)
+    """Adds the messages to the target and returns them, without what other runs sent there."""
+    path = f"{target or scratch_path(spark, purpose)}/sent={uuid.uuid4().hex}"
     wire.write_messages(messages, path)
     return spark.read.parquet(path)
 
