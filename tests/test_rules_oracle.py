@@ -1,31 +1,97 @@
-"""The detection rules against their reference SQL (DuckDB) over the stored tables."""
+"""The detection rules, batch and streamed, against plain Python over the stored tables."""
+
+import math
+import os
 
 import pytest
 
 from tickwatch.config import DetectionConfig
 from tickwatch.operators import interval_join as ij
 from tickwatch.operators import rules, windows
+from tickwatch.plans import detection, streams
 from tickwatch.sources import tables
+from tests import plain_rules
 from tests.helpers import bag, duck, naive
 
-CASES = [
-    ("price_deviation", lambda t, q, c: rules.price_deviation_alerts(t, q, c), rules.PRICE_DEVIATION_ALERTS_SQL),
-    ("no_recent_quote", lambda t, q, c: rules.no_recent_quote_alerts(t, q, c), rules.NO_RECENT_QUOTE_ALERTS_SQL),
-    ("trades_without_recent_quote", lambda t, q, c: ij.trades_without_recent_quote(t, q, c),
-     ij.TRADES_WITHOUT_RECENT_QUOTE_SQL),
-    ("volume_spike", lambda t, q, c: rules.volume_spike_alerts(t, c), rules.VOLUME_SPIKE_ALERTS_SQL),
-    ("trade_window_counts", lambda t, q, c: windows.trade_window_counts(t), rules.TRADE_WINDOW_COUNTS_SQL),
-    ("detection_batch", lambda t, q, c: rules.detect_alerts(t, q, c), rules.ALERT_DETECTION_BATCH_SQL),
-]
+CASES = {
+    "price_deviation": (rules.price_deviation_alerts, plain_rules.price_alerts),
+    "no_recent_quote": (rules.no_recent_quote_alerts, plain_rules.no_quote_alerts),
+    "trades_without_recent_quote": (ij.trades_without_recent_quote, lambda t, q: [
+        trade[:4] for trade, near in plain_rules.with_quotes(t, q) for _ in ([n for n in near if n[0] is None] if near else [None])]),
+    "volume_spike": (lambda t, q, c: rules.volume_spike_alerts(t, c), lambda t, q: plain_rules.spike_alerts(t)),
+    "detection_batch": (rules.detect_alerts, plain_rules.alerts),
+}
+
+
+def _pairs(trades, quotes, unpaired=()):
+    for trade, near in plain_rules.with_quotes(trades, quotes):
+        for quote in near or unpaired:
+            yield trade, quote
+
+
+def _deviations(trades, quotes):
+    for trade, quote in _pairs(trades, quotes):
+        mid, deviation = plain_rules.mid_and_deviation(trade[2], quote[2], quote[3])
+        yield trade[0], quote[0], trade[1], trade[3], mid, deviation
+
+
+PAIRS = {
+    "quote_trade_pairs": (detection.quote_trade_pairs, lambda t, q: (a[:4] + (b[0], b[2], b[3], b[4]) for a, b in _pairs(t, q))),
+    "trade_quote_left_pairs": (detection.trade_quote_left_pairs, lambda t, q: (
+        a[:4] + (b[0], b[2], b[3], b[4]) for a, b in _pairs(t, q, [(None,) * 5]))),
+    "trade_quote_deviation": (detection.trade_quote_deviation, _deviations),
+    "deviating_trade_pairs": (detection.deviating_trade_pairs, lambda t, q: (
+        (*row[:4], row[5], "HIGH" if row[5] > 0.03 else "MEDIUM") for row in _deviations(t, q) if row[5] is not None and row[5] > 0.01)),
+}
+
+
+def _rounded(rows):
+    return bag(tuple(round(v, 9) if isinstance(v, float) and math.isfinite(v) else v for v in row) for row in rows)
+
+
+@pytest.fixture(params=["sf", "odd"])
+def base(request, sf001, odd_dir):
+    return sf001 if request.param == "sf" else odd_dir
 
 
 @pytest.mark.parametrize("pairing", ["join", "summary", "auto"])
-@pytest.mark.parametrize("which", ["sf", "odd"])
-@pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd_dir, which, name, build, sql, pairing):
-    base = sf001 if which == "sf" else odd_dir
-    t, q = tables.trades(spark, base), tables.quotes(spark, base)
-    got = bag(build(t, q, DetectionConfig(pairing=pairing)).collect())
-    want = bag(naive(duck(base, ["market_quotes", "trade_executions"]).sql(sql).fetchall()))
-    assert sum(want.values()) > 0
-    assert got == want
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_rule_equals_plain_python(spark, base, name, pairing):
+    build, plain = CASES[name]
+    got = build(tables.trades(spark, base), tables.quotes(spark, base), DetectionConfig(pairing=pairing)).collect()
+    want = bag(plain(*plain_rules.stored_feeds(base)))
+    assert want and bag(got) == want
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_pairs_equal_plain_python(spark, base, name):
+    plan, plain = PAIRS[name]
+    want = _rounded(plain(*plain_rules.stored_feeds(base)))
+    assert want and _rounded(plan(spark, base).collect()) == want
+
+
+def test_window_counts_match_reference_sql(spark, base):
+    want = bag(naive(duck(base, ["trade_executions"]).sql(rules.TRADE_WINDOW_COUNTS_SQL).fetchall()))
+    assert want and bag(windows.trade_window_counts(tables.trades(spark, base)).collect()) == want
+
+
+def _streamed(folder):
+    trades, quotes = plain_rules.stored_feeds(folder)
+    kept = plain_rules.on_time({"trades": trades, "quotes": quotes}, {"trades": 3, "quotes": 4})
+    return kept["trades"], kept["quotes"]
+
+
+@pytest.mark.parametrize("plan,plain", [(streams.price_deviation_stream, plain_rules.price_alerts),
+                                        (streams.no_recent_quote_stream, plain_rules.no_quote_alerts),
+                                        (streams.alert_detection_stream, None)], ids=["price", "no_quote", "all"])
+def test_stream_equals_plain_python(spark, data_root, plan, plain):
+    folder = os.path.join(data_root, "sf0.001")
+    want = bag((plain or plain_rules.alerts)(*_streamed(folder)))
+    assert want and bag(plan(spark, folder).collect()) == want
+
+
+def test_missed_alerts_equal_plain_python(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    missed = bag(plain_rules.alerts(*plain_rules.stored_feeds(folder))) - bag(plain_rules.alerts(*_streamed(folder)))
+    got = {tuple(r)[:-1]: r.missing for r in streams.stream_missed_alerts(spark, folder).collect()}
+    assert missed and got == dict(missed)

@@ -19,7 +19,7 @@ NO_QUOTE_DETAILS = "Execution without a quote in the previous {lookback_ms} ms"
 SPIKE_DETAILS = " executions in a {window_seconds}s window"
 URGENT_ID_PREFIX = "ALERT-"
 DIGEST_ID_PREFIX = "DIGEST-"
-DIGEST_MESSAGE = ("{n}", " eventos (", "{types}", ")")
+DIGEST_MESSAGE = "%d eventos (%s)"
 NULL_TEXT = "None"
 
 # Timestamps in ids and on the wire: UTC, millisecond precision.

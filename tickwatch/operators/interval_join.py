@@ -134,23 +134,3 @@ def trades_without_recent_quote(trades: DataFrame, quotes: DataFrame,
         .where(F.col("quote_id").isNull())
         .select(*columns)
     )
-
-
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
-_UTC = "CAST({} AT TIME ZONE 'UTC' AS TIMESTAMP)"
-
-_PAIR = f"""e.execution_id, e.security_id, e.execution_price, {_UTC.format('e.execution_time')} AS execution_time,
-       q.quote_id, q.bid_price, q.ask_price, {_UTC.format('q.quote_time')} AS quote_time"""
-_REACHED = "e.execution_time - q.quote_time BETWEEN INTERVAL 0 SECOND AND INTERVAL 100 MILLISECOND"
-
-QUOTE_TRADE_PAIRS_SQL = f"""
-SELECT {_PAIR} FROM market_quotes q JOIN trade_executions e ON q.security_id = e.security_id AND {_REACHED}
-"""
-
-TRADE_QUOTE_LEFT_PAIRS_SQL = f"""
-SELECT {_PAIR} FROM market_quotes q RIGHT JOIN trade_executions e ON q.security_id = e.security_id AND {_REACHED}
-"""
-
-TRADES_WITHOUT_RECENT_QUOTE_SQL = f"""
-SELECT execution_id, security_id, execution_price, execution_time FROM ({TRADE_QUOTE_LEFT_PAIRS_SQL}) WHERE quote_id IS NULL
-"""

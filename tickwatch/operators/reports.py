@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT_DETECTION, DetectionConfig
 from tickwatch.functions.text import SPIKE_ID_PREFIX, id_time
-from tickwatch.operators.rules import (ALERT_DETECTION_BATCH_SQL, PRICE_DEVIATION_ALERTS_SQL,
-                                      VOLUME_SPIKE_ALERTS_SQL)
+from tickwatch.operators.rules import VOLUME_SPIKE_ALERTS_SQL
 from tickwatch.operators.windows import busy_windows, trade_window_counts
 
 
@@ -72,33 +71,29 @@ def alert_feed_daily_summary(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_distinct("event_id").alias("event_ids"))
 
 
-# Reference SQL (DuckDB dialect) over the detection output.
-def _over_alerts(body: str) -> str:
-    return "WITH alerts AS (" + ALERT_DETECTION_BATCH_SQL + ")\n" + body
-
-
-ALERT_COUNTS_DAILY_SQL = _over_alerts("""
+# Reference SQL (DuckDB dialect) over the detection output, registered as the view alerts.
+ALERT_COUNTS_DAILY_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, security_id, fraud_type, severity,
        count(*) AS alert_rows, count(DISTINCT event_id) AS alert_ids
 FROM alerts GROUP BY ALL
-""")
+"""
 
-TOP_ALERTED_SECURITIES_SQL = _over_alerts("""
-, per_sec AS (
+TOP_ALERTED_SECURITIES_SQL = """
+WITH per_sec AS (
   SELECT security_id, count(DISTINCT event_id) AS alert_ids,
          count(DISTINCT CASE WHEN severity = 'HIGH' THEN event_id END) AS high_ids
   FROM alerts WHERE security_id IS NOT NULL GROUP BY security_id)
 SELECT CAST(row_number() OVER (ORDER BY alert_ids DESC, security_id) AS INTEGER) AS rank,
        security_id, alert_ids, high_ids
 FROM per_sec ORDER BY alert_ids DESC, security_id LIMIT 10
-""")
+"""
 
 
-PRICE_ALERT_FANOUT_SQL = "WITH pa AS (" + PRICE_DEVIATION_ALERTS_SQL + """)
+PRICE_ALERT_FANOUT_SQL = """
 SELECT event_id, min(security_id) AS security_id, count(*) AS alert_rows,
        count(*) FILTER (WHERE severity = 'HIGH') AS high_rows,
        count(*) FILTER (WHERE severity = 'MEDIUM') AS medium_rows
-FROM pa WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+FROM alerts WHERE fraud_type = 'PRICE_DEVIATION' AND event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
 """
 
 
@@ -111,6 +106,6 @@ FROM v JOIN trade_executions e
  AND CAST(e.execution_time AT TIME ZONE 'UTC' AS TIMESTAMP) < v.event_time
 """
 
-DETECTION_BACKFILL_DAY_SQL = _over_alerts("""
+DETECTION_BACKFILL_DAY_SQL = """
 SELECT *, CAST(event_time AS DATE) AS event_date FROM alerts WHERE CAST(event_time AS DATE) = DATE '2026-03-04'
-""")
+"""

@@ -96,8 +96,7 @@ def security_digests(split: DataFrame) -> DataFrame:
         F.concat(F.lit(T.DIGEST_ID_PREFIX), or_none(F.col("security_id")), F.lit("-"),
                  F.col("_clock").cast("string")).alias("alert_id"),
         F.lit("MEDIUM").alias("severity"),
-        F.concat(F.col("_n").cast("string"), F.lit(T.DIGEST_MESSAGE[1]), F.col("_types"),
-                 F.lit(T.DIGEST_MESSAGE[3])).alias("message"),
+        F.format_string(T.DIGEST_MESSAGE, "_n", "_types").alias("message"),
         F.col("security_id"),
     )
 
