@@ -123,13 +123,27 @@ def test_backfill_rerun_leaves_table_unchanged(spark, tiny):
     assert spark.read.parquet(path).select("event_date").distinct().count() == 2
 
 
-def test_chunked_replay_equals_single_batch(spark, tiny):
-    one = Counter(map(tuple, streams.alert_detection_stream(spark, tiny).collect()))
-    daily = Counter(map(tuple, streams.detection_replay(
-        spark, tiny, ("price", "no_quote", "volume"), chunk_seconds=86400).collect()))
+def test_replay_in_portions_equals_single_batch(spark, tiny):
+    daily = Counter(map(tuple, streams.alert_detection_stream(spark, tiny).collect()))
+    one = Counter(map(tuple, streams.detection_replay(spark, tiny, ("price", "no_quote", "volume"), portion_seconds=None).collect()))
     assert sum(one.values()) > 0 and daily == one
 
 
+def test_state_does_not_grow_with_the_history(spark):
+    """Made-up feeds of 3 and 6 hours, an hour per portion."""
+    def peak(hours):
+        rows = lambda name, *prices: spark.range(60 * hours).select(
+            F.concat(F.lit(name), "id"), F.lit("S"), *prices, F.timestamp_seconds(F.col("id") * 60), F.timestamp_seconds(F.col("id") * 60))
+        price = F.lit(10).cast("decimal(10,2)")
+        quotes = rows("q", price, price).toDF(*with_ingest_time(MARKET_QUOTES).fieldNames())
+        trades = rows("e", price).toDF(*with_ingest_time(TRADE_EXECUTIONS).fieldNames())
+        replay = Replay(spark, {"q": (quotes, MARKET_QUOTES, "quote_time"), "t": (trades, TRADE_EXECUTIONS, "execution_time")},
+                        shuffle_partitions=1, portion_seconds=3600)
+        replay.run(lambda s: detection_alerts(s["q"], s["t"], which=("no_quote",)), json_alert_writer)
+        return max(op["numRowsTotal"] for p in replay.progress for op in p["stateOperators"])
+    assert 0 < peak(6) == peak(3) < 2 * 60 * 3
+
+
 def test_row_at_the_watermark_counts_in_any_chunking(spark, tmp_path):
     """A trade exactly as late as tolerated still raises its alert; the feeds are made up."""
     at = lambda s: dt.datetime(2026, 3, 2, 14, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
@@ -138,9 +152,9 @@ def test_row_at_the_watermark_counts_in_any_chunking(spark, tmp_path):
     base = str(tmp_path)
     spark.createDataFrame(quotes, with_ingest_time(MARKET_QUOTES)).write.parquet(f"{base}/market_quotes.parquet")
     spark.createDataFrame(trades, with_ingest_time(TRADE_EXECUTIONS)).write.parquet(f"{base}/trade_executions.parquet")
-    for chunk in (None, 3600):
-        alerts = streams.detection_replay(spark, base, ("no_quote",), chunk_seconds=chunk).collect()
-        assert [a.event_id for a in alerts] == ["NOQ-edge"], chunk
+    for portion in (None, 3600):
+        alerts = streams.detection_replay(spark, base, ("no_quote",), portion_seconds=portion).collect()
+        assert [a.event_id for a in alerts] == ["NOQ-edge"], portion
 
 
 def test_backfill_of_a_day_without_alerts_empties_it(spark, tmp_path):
