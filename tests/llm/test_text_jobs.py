@@ -42,6 +42,16 @@ def test_words_said_many_times_in_a_row_are_outliers(spark):
     assert kept == {r[0] for r in good}
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    good = [r for r in sample.rows() if 20 <= len(sample.words(r[1])) < 1000]
+    texts = [(i, r[1], "en", "web", "") for i, r in enumerate(good)]
+    alone = lambda i, text, lang: (1000 + i, text, lang, f"site{i}", "")
+    symbols = " ".join(w + "$$$" for w in good[0][1].split())  # made-up junk
+    rows = texts + [alone(0, good[1][1], "en"), alone(1, symbols, "en"), alone(2, good[2][1], "xx"), alone(3, symbols, None)]
+    kept = {r.doc_id for r in quality.judge_documents(sample.frame(spark, rows)).where("kept").collect()}
+    assert kept == {r[0] for r in texts} | {1000, 1002}
+
+
 def _language(rnd, syllables):
     return " ".join("".join(rnd.choices(syllables, k=rnd.randint(1, 3))) for _ in range(60))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.corpus import BLANKS, documents, staged, words
+from tickwatch.util import join_small
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -62,7 +63,7 @@ FEATURE_FLOORS = {"x_word_length": 0.06, "x_symbols": 0.3, "x_repeats": 0.08, "x
 CORE_SHARE = 0.75        # share of a group's documents that the estimate rests on
 CORE_FACTOR = 1.41       # makes the covariance of a normal sample's 75 % core unbiased, for 5 features
 MAX_DISTANCE = 36.0      # squared Mahalanobis distance; a normal document exceeds it once in a million
-MIN_GROUP = 30           # sources with fewer documents of a language share one estimate
+MIN_GROUP = 30           # fewer documents are judged by all of their language, or else by the whole corpus
 CONCENTRATION_STEPS = 4
 
 
@@ -80,12 +81,19 @@ def _features(stats: DataFrame) -> DataFrame:
 
 
 def _grouped(features: DataFrame) -> DataFrame:
-    """Adds `cohort`: the documents whose statistics are judged together."""
+    """Adds `cohorts`: a document's source within its language, its language, and all documents."""
     named = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("-"))
-    keyed = features.withColumn("cohort", F.concat_ws("\n", named("lang"), named("source")))
-    counts = keyed.groupBy("cohort").agg(F.count(F.lit(1)).alias("members"))
-    return keyed.join(counts, "cohort").withColumn(
-        "cohort", F.when(F.col("members") < MIN_GROUP, named("lang")).otherwise(F.col("cohort"))).drop("members")
+    return features.withColumn("cohorts", F.array(F.concat_ws("\n", named("lang"), named("source")), named("lang"), F.lit("")))
+
+
+def _judging(grouped: DataFrame) -> DataFrame:
+    """For each value of `cohorts` the narrowest cohort with MIN_GROUP documents that pass the base limits."""
+    counts = staged(grouped.groupBy("cohorts").agg(F.count(F.when(~F.col("base_failed"), 1)).alias("members")), "cohort-counts")
+    placed = counts.select("cohorts", "members", F.posexplode("cohorts").alias("place", "cohort"))
+    sizes = placed.groupBy("cohort").agg(F.sum("members").alias("size"))
+    enough = (F.col("size") >= MIN_GROUP) | (F.col("cohort") == "")
+    return (placed.join(sizes, "cohort").where(enough).groupBy("cohorts")
+            .agg(F.min(F.struct("place", "cohort"))["cohort"].alias("cohort")))
 
 
 def _pairs() -> list[tuple[str, str]]:
@@ -119,16 +127,16 @@ def cohort_estimates(grouped: DataFrame) -> DataFrame:
     """
     floor = lambda x: F.lit(FEATURE_FLOORS[x] ** 2)
     middle = grouped.groupBy("cohort").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"mid_{x}") for x in FEATURE_FLOORS])
-    spread = grouped.join(middle, "cohort").groupBy("cohort").agg(
+    spread = join_small(grouped, staged(middle, "cohort-middles"), "cohort").groupBy("cohort").agg(
         *[F.first(f"mid_{x}").alias(f"mid_{x}") for x in FEATURE_FLOORS],
         *[F.percentile_approx(F.abs(F.col(x) - F.col(f"mid_{x}")), 0.5, 1000).alias(f"off_{x}") for x in FEATURE_FLOORS])
     estimate = staged(_inverted(spread.select("cohort", *[f"mid_{x}" for x in FEATURE_FLOORS], *[
         (F.greatest(F.pow(F.col(f"off_{x}") * 1.4826, F.lit(2.0)), floor(x)) if x == y else F.lit(0.0)).alias(f"cov_{x}_{y}")
         for x, y in _pairs()])), "cohort-start")
     for _ in range(CONCENTRATION_STEPS):
-        placed = grouped.join(estimate, "cohort").select("cohort", *FEATURE_FLOORS, _distance().alias("distance"))
+        placed = join_small(grouped, estimate, "cohort").select("cohort", *FEATURE_FLOORS, _distance().alias("distance"))
         reach = placed.groupBy("cohort").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach"))
-        core = placed.join(reach, "cohort").where(F.col("distance") <= F.col("reach"))
+        core = join_small(placed, staged(reach, "cohort-reach"), "cohort").where(F.col("distance") <= F.col("reach"))
         estimate = staged(_inverted(core.groupBy("cohort").agg(
             *[F.avg(x).alias(f"mid_{x}") for x in FEATURE_FLOORS],
             *[(F.greatest(F.var_pop(x) * CORE_FACTOR, floor(x)) if x == y else F.covar_pop(x, y) * CORE_FACTOR)
@@ -142,11 +150,14 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT % of the words in
     repeated windows.  The others are kept unless their word length and their shares of symbols,
     repeats, distinct words and repeated lines lie too far from the robust centre of their language and source; a null language or
-    source is a value of its own.  Rows that share a doc_id are judged each for itself.
+    source is a value of its own.  A source with few documents is judged by its language, a rare language by all.  Rows that share a doc_id are judged each for itself.
     """
-    features = staged(_grouped(staged(_features(text_statistics(docs)), "text-statistics")), "text-cohorts")
-    estimate = cohort_estimates(features.where(~F.col("base_failed")))
-    judged = features.join(estimate, "cohort", "left").withColumn("distance", _distance())
+    features = staged(_grouped(_features(text_statistics(docs))), "text-statistics")
+    judging = staged(_judging(features), "judging-cohorts")
+    # A document belongs to up to three cohorts; only those that judge any document are estimated.
+    members = features.where(~F.col("base_failed")).select(F.explode("cohorts").alias("cohort"), *FEATURE_FLOORS)
+    estimate = cohort_estimates(staged(join_small(members, judging.select("cohort").distinct(), "cohort", "left_semi"), "cohort-members"))
+    judged = join_small(join_small(features, judging, "cohorts"), estimate, "cohort", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"), "distance")
