@@ -146,7 +146,9 @@ def _taken_surrogates(found: DataFrame, key: str) -> DataFrame:
     originals = entities.select(F.col("identity").alias("new"), F.lit(True).alias("original"))
     while True:
         new = F.element_at(_surrogates(F.array("entity"), F.create_map("identity", "attempt"), key), 1)
-        named = entities.withColumn("new", new).withColumn("new", _identity(F.col("new"), _kind(F.col("new"))))
+        # Written before it is read many times over: the planner would repeat the whole expression.
+        renamed = staged(entities.withColumn("new", new), "surrogates")
+        named = renamed.withColumn("new", _identity(F.col("new"), _kind(F.col("new"))))
         first = named.groupBy("new").agg(F.min(F.struct("attempt", "identity")).alias("first"))
         judged = named.join(first, "new").join(originals, "new", "left")
         again = F.col("original").isNotNull() | (F.col("first.identity") != F.col("identity"))
