@@ -1,2 +1,2 @@
-"""Long-running and incremental jobs: the detection stream, the triage consumer,
-bounded replays of stored feeds and the generated stand-in stream."""
+"""Long-running and incremental jobs: the detection stream, the triage consumer
+and bounded replays of stored feeds."""
