@@ -76,6 +76,12 @@ def alerts(trades, quotes):
     return [*price_alerts(trades, quotes), *no_quote_alerts(trades, quotes), *spike_alerts(trades)]
 
 
+def streamed_alerts(trades, quotes):
+    """The alerts of a stream that receives both feeds in ingest_time order."""
+    kept = on_time({"trades": trades, "quotes": quotes}, {"trades": 3, "quotes": 4})
+    return alerts(kept["trades"], kept["quotes"])
+
+
 def on_time(feeds, event_column):
     """The rows of each feed that a stream reads before its watermark has passed them.
 

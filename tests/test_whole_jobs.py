@@ -5,19 +5,17 @@ from collections import Counter
 from tickwatch.plans import detection, feeds, streams, triage
 from tickwatch.session import scratch_path
 from tickwatch.sources import tables, topics
+from tests import plain_rules
 from tests.helpers import bag, duck, naive
 
 
-def test_topic_alerts_match_reference_sql(spark, odd_dir):
+def test_topic_alerts_equal_plain_python(spark, odd_dir):
     con = duck(odd_dir, ["tick_messages"])
     con.execute(f"CREATE TABLE ticks AS {topics.TICK_FEED_INGEST_SQL}")
-    utc = "{0} AT TIME ZONE 'UTC' AS {1}"
-    times = lambda name: utc.format("event_time", name) + ", " + utc.format("broker_time", "ingest_time")
-    con.execute(f"""CREATE TABLE market_quotes AS SELECT record_id AS quote_id, security_id, bid_price, ask_price,
-                    {times('quote_time')} FROM ticks WHERE topic = 'market_quotes'""")
-    con.execute(f"""CREATE TABLE trade_executions AS SELECT record_id AS execution_id, security_id, execution_price,
-                    {times('execution_time')} FROM ticks WHERE topic = 'trade_executions'""")
-    want = bag(naive(con.sql(streams.ALERT_DETECTION_STREAM_SQL).fetchall()))
+    read = lambda topic, prices: naive(con.sql(
+        f"SELECT record_id, security_id, {prices}, event_time, broker_time FROM ticks WHERE topic = '{topic}'").fetchall())
+    trades, quotes = read("trade_executions", "execution_price"), read("market_quotes", "bid_price, ask_price")
+    want = bag(plain_rules.streamed_alerts(trades, quotes))
     assert want and bag(naive(streams.topic_detection_job(spark, odd_dir).collect())) == want
 
 
