@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.corpus import documents, staged
 from tickwatch.llm.hashing import text_slices
-from tickwatch.llm.tokens import WordTokens, tokenizer_file
+from tickwatch.llm.tokens import tokenizer_file, word_tokens
 from tickwatch.session import ship_package
 
 SEQUENCE_TOKENS = 4096
@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, w
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokens(shared.value)
+        encoder = word_tokens(shared.value)
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 ids, bounds = encoder.encode(texts.to_pylist())

@@ -32,6 +32,7 @@ MIN_PERCENT = 80
 MIN_EXTRA, MAX_EXTRA = 2, 5
 # Shingles are counted, over all documents, in this many buckets by hash.
 BUCKETS = 1 << 20
+COUNT_BLOCK = 1 << 12
 # Another turn of leaders follows if the last one left at most this share of the pairs.
 LEAST_FALL = 0.95
 BROADCAST_ROWS = 1_000_000
@@ -62,31 +63,42 @@ def _signature(shingles: np.ndarray) -> int:
 
 
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a hash of the whole set for each row, and, in rows with a bucket,
-    how many of a task's sets hold a shingle of that bucket."""
+    """doc_id, n_shingles and a hash of the whole set for each row, and, in rows with a block,
+    how many of a task's sets hold a shingle of each of its COUNT_BLOCK buckets."""
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "signature", "bucket", "times"]
+        names = ["doc_id", "n_shingles", "signature", "block", "times"]
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 sets = list(shingle_sets(texts))
-                total += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
-                none = pa.nulls(len(sets), pa.int64())
+                np.add.at(total, _bucket(np.concatenate(sets)), 1)
                 yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                                       pa.array([_signature(s) for s in sets], pa.int64()), none, none], names=names)
-        used = np.flatnonzero(total)
+                                       pa.array([_signature(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()),
+                                       pa.nulls(len(sets), pa.binary())], names=names)
+        blocks = total.reshape(-1, COUNT_BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
         none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch([none, none, none, pa.array(used), pa.array(total[used])], names=names)
+        yield pa.record_batch([none, none, none, pa.array(used, pa.int32()), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+                              names=names)
     return docs.select("doc_id", "text").mapInArrow(
-        summarize, "doc_id long, n_shingles long, signature long, bucket long, times long")
+        summarize, "doc_id long, n_shingles long, signature long, block int, times binary")
 
 
 def bucket_counts(summaries: DataFrame) -> np.ndarray:
     """How many sets hold a shingle of each bucket: BUCKETS numbers, whatever the size of the corpus."""
-    rows = summaries.where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[rows["bucket"].to_numpy()] = rows["times"].to_numpy()
-    return counts
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, times in zip(batch["block"].to_pylist(), batch["times"]):
+                sums[block] = sums.get(block, 0) + np.frombuffer(times.as_buffer(), dtype=np.int64)
+        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([n.tobytes() for n in sums.values()], pa.binary())],
+                              names=["block", "times"])
+
+    rows = summaries.where("block is not null").select("block", "times").repartition("block").mapInArrow(add, "block int, times binary")
+    counts = np.zeros((BUCKETS // COUNT_BLOCK, COUNT_BLOCK), dtype=np.int64)
+    for row in rows.toLocalIterator():
+        counts[row["block"]] = np.frombuffer(row["times"], dtype=np.int64)
+    return counts.ravel()
 
 
 def prefixes(docs: DataFrame, often: Broadcast) -> DataFrame:
@@ -223,7 +235,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     summaries = staged(set_summaries(docs), "set-summaries")
-    signed = summaries.where("bucket is null").drop("bucket", "times")
+    signed = summaries.where("block is null").drop("block", "times")
     named = docs.where("doc_id is not null").select("doc_id", "text")
     found = prefixes(named, spark.sparkContext.broadcast(bucket_counts(summaries)))
     shared = (found.groupBy("shingle").agg(F.min("signature").alias("low"), F.max("signature").alias("high"))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|$)")
+_CLOSING = (b".", b",")
 
 
 def tokenizer_file(folder: str | None = None) -> Path:
@@ -20,13 +20,20 @@ def tokenizer_file(folder: str | None = None) -> Path:
 
 
 class _Places(dict):
-    """Numbers words as they are first asked for, and lists those that are new."""
+    """Numbers words as they are first asked for, and lists those that are new.
+
+    A full stop or comma behind a letter is a token of its own, so a word that ends in one is
+    listed as the places of its two parts.
+    """
 
     def __init__(self):
-        self.new: list[bytes] = []
+        self.new: list[bytes | tuple[int, int]] = []
 
     def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
+        listed = word
+        if word.endswith(_CLOSING) and word[-2:-1].isalpha():
+            listed = self[word[:-1]], self[word[-1:]]
+        self.new.append(listed)
         self[word] = place = len(self)
         return place
 
@@ -34,8 +41,9 @@ class _Places(dict):
 class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that split at white space before merging, as the word tokenizer does: the
-    ids of a text are then those of its words in order.  At most `remember` words are kept.
+    For tokenizers that ignore case and split at white space before merging, as the word
+    tokenizer does: the ids of a text are then those of its words in order.  At most `remember`
+    words are kept.
     """
 
     def __init__(self, definition: str, remember: int = 800_000):
@@ -51,18 +59,32 @@ class WordTokens:
         self.sizes = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def _learn(self) -> None:
+        """Adds the ids of the words that are new."""
+        new, known = self.places.new, len(self.sizes)
+        whole = [w.decode() for w in new if isinstance(w, bytes)]
+        encoded = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
+        ends = np.cumsum(self.sizes)
+        ids: list[list[int]] = []
+
+        def of(place: int) -> list[int]:
+            return ids[place - known] if place >= known else self.ids[ends[place] - self.sizes[place]:ends[place]].tolist()
+
+        for word in new:
+            ids.append(next(encoded).ids if isinstance(word, bytes) else of(word[0]) + of(word[1]))
+        self.sizes = np.append(self.sizes, np.array([len(i) for i in ids], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
+        new.clear()
+
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin, with the total at the end."""
         if len(self.places) > self.remember:
             self._forget()
-        # the tokenizer ignores case, and a full stop or comma behind a letter is a token of its own
-        words = [(t if b"<|" in t else _CLOSING.sub(b" \\1", t.lower())).split() for t in texts]
+        # special tokens are written in lower case and must not be made of other letters
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), dtype=np.int64)
-        if new := self.places.new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.sizes = np.append(self.sizes, np.array([len(e) for e in encoded], dtype=np.int64))
-            self.ids = np.append(self.ids, np.array([i for e in encoded for i in e], dtype=np.uint32))
-            new.clear()
+        if self.places.new:
+            self._learn()
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         first = (np.cumsum(self.sizes) - self.sizes)[at]
@@ -70,3 +92,9 @@ class WordTokens:
         ids = self.ids[np.repeat(first - (ends - sizes), sizes) + np.arange(total)]
         bounds = np.cumsum([0] + [len(w) for w in words])
         return ids, np.append(0, ends)[bounds]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The encoder of this process: tasks that follow each other in a worker share the words it knows."""
+    return WordTokens(definition)
