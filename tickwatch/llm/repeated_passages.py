@@ -28,8 +28,8 @@ from tickwatch.util import join_small
 
 PASSAGE_WORDS = 13
 # An index block covers about this much text.
-BLOCK_BYTES = 16_000_000
-SLICE_BYTES = 4_000_000
+BLOCK_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 BROADCAST_ROWS = 250_000
 
 
