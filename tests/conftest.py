@@ -19,6 +19,14 @@ def spark():
     yield s
 
 
+@pytest.fixture
+def few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")
