@@ -144,6 +144,34 @@ def test_state_does_not_grow_with_the_history(spark):
     assert 0 < peak(6) == peak(3) < 2 * 60 * 3
 
 
+def test_state_does_not_grow_with_the_rows_of_a_day(spark):
+    """Made-up feeds of one day, in portions of about 200 rows."""
+    def replayed(rows):
+        at = F.timestamp_seconds((F.col("id") + 1) * (80_000 // rows))
+        price = F.lit(10).cast("decimal(10,2)")
+        feed = lambda name, security, *prices: spark.range(rows).select(F.concat(F.lit(name), "id"), F.lit(security), *prices, at, at)
+        quotes = feed("q", "S", price, price).toDF(*with_ingest_time(MARKET_QUOTES).fieldNames())
+        trades = feed("e", "T", price).toDF(*with_ingest_time(TRADE_EXECUTIONS).fieldNames())
+        replay = Replay(spark, {"q": (quotes, MARKET_QUOTES, "quote_time"), "t": (trades, TRADE_EXECUTIONS, "execution_time")},
+                        shuffle_partitions=1, portion_seconds=86_400, portion_rows=200)
+        replay.run(lambda s: detection_alerts(s["q"], s["t"], which=("no_quote",)), json_alert_writer)
+        assert read_json_alerts(spark, replay.output).count() == rows
+        return max(op["numRowsTotal"] for p in replay.progress for op in p["stateOperators"])
+    assert 0 < replayed(400) < 400 and replayed(800) < 400
+
+
+def test_idle_release_reads_the_history_in_portions(spark, tiny, monkeypatch):
+    batches = []
+    run_once = Replay.run_once
+
+    def noted(self, *args):
+        run_once(self, *args)
+        batches.append(sum(p["numInputRows"] > 0 for p in self.progress))
+    monkeypatch.setattr(Replay, "run_once", noted)
+    streams.idle_feed_release(spark, tiny)
+    assert batches[0] > 1
+
+
 def test_row_at_the_watermark_counts_in_any_chunking(spark, tmp_path):
     """A trade exactly as late as tolerated still raises its alert; the feeds are made up."""
     at = lambda s: dt.datetime(2026, 3, 2, 14, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
