@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+LEARN_WORDS = 5_000
 _CLOSING = (b".", b",")
 
 
@@ -63,7 +64,9 @@ class WordTokens:
         """Adds the ids of the words that are new."""
         new, known = self.places.new, len(self.sizes)
         whole = [w.decode() for w in new if isinstance(w, bytes)]
-        encoded = iter(self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
+        # in portions, as an encoded word takes far more room than its ids
+        encoded = (word.ids for a in range(0, len(whole), LEARN_WORDS)
+                   for word in self.tokenizer.encode_batch_fast(whole[a:a + LEARN_WORDS], add_special_tokens=False))
         ends = np.cumsum(self.sizes)
         ids: list[list[int]] = []
 
@@ -71,7 +74,7 @@ class WordTokens:
             return ids[place - known] if place >= known else self.ids[ends[place] - self.sizes[place]:ends[place]].tolist()
 
         for word in new:
-            ids.append(next(encoded).ids if isinstance(word, bytes) else of(word[0]) + of(word[1]))
+            ids.append(next(encoded) if isinstance(word, bytes) else of(word[0]) + of(word[1]))
         self.sizes = np.append(self.sizes, np.array([len(i) for i in ids], dtype=np.int64))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
         new.clear()
