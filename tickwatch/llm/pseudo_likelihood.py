@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ NEIGHBOURS = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
 BATCH = 2048
+UPPER_LEVELS = 6                 # levels of the tree whose nodes are handled as one matrix
 RATE = 0.5
 _PARAMETERS = ("embed", "out", "bias")
 
@@ -45,11 +47,9 @@ def _shape(words: Words) -> np.ndarray:
 
 
 def _subtract_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """table[rows] -= values, also where rows repeat."""
-    order = np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable")
-    rows = rows.take(order)
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    table[rows[first]] -= np.add.reduceat(values.take(order, axis=0), first, axis=0)
+    """table[rows] -= values, also where rows repeat; two numbers at a time, as one complex number."""
+    pairs = np.arange(table.size // 2).reshape(len(table), -1).take(rows, axis=0)
+    np.subtract.at(table.reshape(-1).view(np.complex64), pairs.ravel(), values.reshape(-1).view(np.complex64))
 
 
 @dataclass
@@ -72,6 +72,13 @@ class Network:
     def levels(self) -> int:
         return len(self.class_log).bit_length() - 1
 
+    @cached_property
+    def ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each class the tree nodes on the way to it, and at each of them 1 for a right turn or else 0."""
+        leaf = np.arange(len(self.class_log), 2 * len(self.class_log))[:, None]
+        down = np.arange(self.levels, 0, -1)
+        return leaf >> down, ((leaf >> (down - 1)) & 1).astype(np.float32)
+
     def classes(self, words: Words) -> np.ndarray:
         found = shape_class(_shape(words), len(self.class_log))
         if len(self.frequent):
@@ -81,23 +88,30 @@ class Network:
 
     def contexts(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The classes around each word; the number of classes where the neighbour belongs to another text."""
-        place = np.arange(len(classes))
-        sizes = np.diff(starts)
-        first, last = np.repeat(starts[:-1], sizes), np.repeat(starts[1:], sizes)
-        around = np.full((len(classes), len(NEIGHBOURS)), len(self.class_log))
-        for column, step in enumerate(NEIGHBOURS):
-            inside = (place + step >= first) & (place + step < last)
-            around[inside, column] = classes[place[inside] + step]
-        return around
+        reach, texts = max(NEIGHBOURS), len(starts) - 1
+        spaced = np.full(len(classes) + reach * (texts + 1), len(self.class_log))
+        place = np.arange(len(classes)) + np.repeat(reach * np.arange(1, texts + 1), np.diff(starts))
+        spaced[place] = classes
+        return np.stack([spaced.take(place + step) for step in NEIGHBOURS], axis=1)
 
     def _forward(self, classes: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden layer, tree nodes on the way to each class, their weights, the turns taken and the scores of a right turn."""
-        hidden = np.tanh(sum(self.embed[i].take(around[:, i], axis=0) for i in range(len(NEIGHBOURS))))
-        leaf = classes[:, None] + len(self.class_log)
-        down = np.arange(self.levels, 0, -1)
-        nodes, right = leaf >> down, (leaf >> (down - 1)) & 1
-        weights = self.out.take(nodes, axis=0)
-        return hidden, nodes, weights, right, np.matmul(weights, hidden[:, :, None])[:, :, 0] + self.bias.take(nodes)
+        """Hidden layer, tree nodes on the way to each class, the turns taken and the scores of a right turn.
+
+        Few nodes make up the upper levels: they are scored for all words at once.  `cells` are the
+        places of each word's own in that table, and `weights` those of the nodes below.
+        """
+        hidden = self.embed[0].take(around[:, 0], axis=0)
+        for i in range(1, len(NEIGHBOURS)):
+            hidden += self.embed[i].take(around[:, i], axis=0)
+        np.tanh(hidden, out=hidden)
+        nodes, right = (table.take(classes, axis=0) for table in self.ways)
+        upper = min(UPPER_LEVELS, self.levels)
+        cells = nodes[:, :upper] + (np.arange(len(classes)) << upper)[:, None]
+        weights = self.out.take(nodes[:, upper:], axis=0)
+        scores = self.bias.take(nodes)
+        scores[:, :upper] += (hidden @ self.out[:1 << upper].T).take(cells)
+        scores[:, upper:] += np.einsum("bld,bd->bl", weights, hidden)
+        return hidden, nodes, cells, weights, right, scores
 
     def log_probabilities(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Log-probability of each word's class, less the log count of that class."""
@@ -110,11 +124,15 @@ class Network:
 
     def learn(self, classes: np.ndarray, around: np.ndarray) -> None:
         """One gradient step on the mean cross-entropy of a batch."""
-        hidden, nodes, weights, right, scores = self._forward(classes, around)
-        error = ((1 / (1 + np.exp(-scores)) - right) * (RATE / len(classes))).astype(np.float32)
-        back = np.matmul(error[:, None, :], weights)[:, 0] * (1 - hidden * hidden)
-        _subtract_rows(self.out, nodes.ravel(), (error[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH))
-        self.bias -= np.bincount(nodes.ravel(), error.ravel(), len(self.bias)).astype(np.float32)
+        hidden, nodes, cells, weights, right, scores = self._forward(classes, around)
+        error = (1 / (1 + np.exp(-scores)) - right) * np.float32(RATE / len(classes))
+        upper = cells.shape[1]
+        shared, lower = np.zeros((len(classes), 1 << upper), np.float32), error[:, upper:]
+        np.put(shared, cells, error[:, :upper])
+        back = (shared @ self.out[:1 << upper] + np.einsum("bl,bld->bd", lower, weights)) * (1 - hidden * hidden)
+        self.out[:1 << upper] -= shared.T @ hidden
+        _subtract_rows(self.out, nodes[:, upper:], lower[:, :, None] * hidden[:, None, :])
+        self.bias -= np.bincount(nodes.ravel(), error.ravel(), len(self.bias))
         for i in range(len(NEIGHBOURS)):
             _subtract_rows(self.embed[i], around[:, i], back)
 
@@ -125,7 +143,7 @@ class Network:
         order = random.permutation(len(classes))
         for a in range(0, len(order), BATCH):
             at = order[a:a + BATCH]
-            self.learn(classes[at], around[at])
+            self.learn(classes[at], around.take(at, axis=0))
         return len(order)
 
 
