@@ -2,9 +2,11 @@
 
 from itertools import combinations
 
+import numpy as np
+
 from tickwatch.llm.components import connected_components
 from tickwatch.llm.repeated_passages import without_repeated_passages
-from tickwatch.llm.similarity_join import similarity_classes
+from tickwatch.llm.similarity_join import BUCKETS, prefixes, similarity_classes
 from tests.llm import sample
 
 
@@ -58,3 +60,9 @@ def test_repeated_passages_equal_brute_force(spark):
         want.add((doc, " ".join(x for i, x in enumerate(w) if i not in gone), len(w), len(gone)))
     got = set(map(tuple, without_repeated_passages(sample.frame(spark)).collect()))
     assert got == want and any(r[3] for r in want)
+
+
+def test_equal_texts_read_together_are_searched_once(spark):
+    docs = sample.frame(spark, [(i, "a b c d e f g h", None, None, None) for i in (9, 3, 5)]).coalesce(1)
+    found = prefixes(docs, spark.sparkContext.broadcast(np.zeros(BUCKETS, dtype=np.int64))).collect()
+    assert found and {r.doc_id for r in found} == {3} and len({r.shingle for r in found}) == len(found)

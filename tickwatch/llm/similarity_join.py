@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.components import connected_components
@@ -104,6 +104,8 @@ def bucket_counts(summaries: DataFrame) -> np.ndarray:
 def prefixes(docs: DataFrame, often: Broadcast) -> DataFrame:
     """shingle, signature, doc_id, n, place and extra for each shingle in each document's prefix.
 
+    Of equal sets that are read together, only the one with the smallest doc_id is listed.
+
     `place` is the shingle's position in the global order within the set.  The prefix is `extra`
     longer than needed; extra grows with the logarithm of the sets that its common shingles lead to.
     """
@@ -114,16 +116,20 @@ def prefixes(docs: DataFrame, often: Broadcast) -> DataFrame:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for first, texts in text_slices(batch["text"]):
                 parts: list[tuple] = []
-                for doc, shingles in zip(ids[first:first + len(texts)].tolist(), shingle_sets(texts)):
-                    n = len(shingles)
-                    if not n:
+                near = ids[first:first + len(texts)]
+                own, seen = list(shingle_sets(texts)), set()
+                for row in np.argsort(near, kind="stable").tolist():
+                    doc, shingles = int(near[row]), own[row]
+                    n, signature = len(shingles), _signature(own[row])
+                    if not n or signature in seen:
                         continue
+                    seen.add(signature)
                     times = counts[_bucket(shingles)]
                     order = np.lexsort((shingles, times))
                     base = n - _needed(n) + 1
                     extra = min(MAX_EXTRA, n - base, MIN_EXTRA + int(np.log10(1 + np.maximum(times[order[:base]] - 2 * typical, 0).sum())))
                     chosen = shingles[order[:base + extra]]
-                    parts.append((chosen, _signature(shingles), doc, n, extra))
+                    parts.append((chosen, signature, doc, n, extra))
                 if parts:
                     sizes = [len(p[0]) for p in parts]
                     column = lambda i: np.repeat(np.array([p[i] for p in parts], dtype=np.int64), sizes)
@@ -206,22 +212,26 @@ def _candidates(pairs: DataFrame) -> DataFrame:
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of document ids whose shingle sets are similar, by full comparison."""
+    """The pairs (a, b) of document ids whose shingle sets are similar, by full comparison.
+
+    A pair is listed more than once if an id is.
+    """
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    needed = join_small(docs.select("doc_id", "text"), ids, "doc_id", "left_semi", BROADCAST_ROWS)
+    texts = staged(needed, "candidate-texts")  # they travel in less room than their sets would
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch["text"]):
-                yield pa.record_batch([batch["doc_id"].slice(first, len(texts)),
-                                       pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))],
-                                      names=["doc_id", "shingles"])
+            others = batch["b_text"].cast(pa.large_binary()).fill_null(b"")
+            for first, own in text_slices(batch["a_text"]):
+                similar = []
+                for x, y in zip(shingle_sets(own), shingle_sets(others.slice(first, len(own)))):
+                    overlap = len(np.intersect1d(x, y, assume_unique=True))
+                    similar.append(overlap * 100 >= (len(x) + len(y) - overlap) * MIN_PERCENT)
+                yield batch.select(["a", "b"]).slice(first, len(own)).filter(pa.array(similar))
 
-    needed = join_small(docs.select("doc_id", "text"), ids, "doc_id", "left_semi", BROADCAST_ROWS)
-    sets = staged(needed.mapInArrow(load, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    overlap = F.size(F.array_intersect("a_set", "b_set"))
-    total = F.size("a_set") + F.size("b_set")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(overlap * 100 >= (total - overlap) * MIN_PERCENT).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -238,11 +248,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     signed = summaries.where("block is null").drop("block", "times")
     named = docs.where("doc_id is not null").select("doc_id", "text")
     found = prefixes(named, spark.sparkContext.broadcast(bucket_counts(summaries)))
-    shared = (found.groupBy("shingle").agg(F.min("signature").alias("low"), F.max("signature").alias("high"))
-              .where("low <> high").select("shingle"))
-    postings = staged(join_small(found, staged(shared, "shared-shingles"), "shingle", max_rows=BROADCAST_ROWS)
-                      .groupBy("shingle", "signature", "n", "place", "extra").agg(F.min("doc_id").alias("doc_id"))
-                      .drop("signature"), "prefix-postings")
+    # All rows of a shingle are brought together once, which serves both the grouping and the window.
+    alike = Window.partitionBy("shingle")
+    postings = staged(found.repartition("shingle").groupBy("shingle", "signature", "n", "place", "extra").agg(F.min("doc_id").alias("doc_id"))
+                      .withColumn("low", F.min("signature").over(alike)).withColumn("high", F.max("signature").over(alike))
+                      .where("low <> high").drop("signature", "low", "high"), "prefix-postings")
 
     links = spark.createDataFrame([], "a long, b long")
     left = postings.withColumn("component", F.col("doc_id"))
