@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tickwatch.llm import tokens
 from tickwatch.llm.pseudo_likelihood import BATCH, NEIGHBOURS, RATE, WIDTH, Network
@@ -24,6 +25,28 @@ def test_new_words_are_encoded_in_portions():
     assert sum(portions) == n and max(portions) <= tokens.LEARN_WORDS
 
 
+def test_words_of_letters_are_encoded_together():
+    letters = [*"abcdi", "\u0307", *"!$,."]  # the tokens of a made-up tokenizer: each alone, and at the end of a word
+    vocabulary = {t: i for i, t in enumerate([*letters, *(c + "</w>" for c in letters)])}
+    real = Tokenizer(models.BPE(vocab=vocabulary, merges=[], end_of_word_suffix="</w>"))
+    real.normalizer = normalizers.Lowercase()
+    real.pre_tokenizer = pre_tokenizers.Split(Regex(r"\p{L}+|[^\s\p{L}]+"), "removed", invert=True)
+    calls = []
+
+    def encode(texts, add_special_tokens):
+        calls.append(texts)
+        return real.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    for texts, encoded in ((["ab ba, cab$$$ ab.", "ba!,. cab"], [["ab ba cab"], [",", "$$$", ".", "!,."]]),
+                           (["ab \u0130 \u0130b."], [["ab \u0130 \u0130b"], ["ab", "\u0130", "\u0130b"], ["."]])):
+        encoder = tokens.WordTokens(real.to_str())
+        encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+        ids, bounds = encoder.encode([t.encode() for t in texts])
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [real.encode(t).ids for t in texts]
+        assert calls == encoded
+        calls.clear()
+
+
 def test_learning_follows_the_gradient_of_every_word():
     random, classes = np.random.default_rng(1), 256
     table = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
