@@ -6,7 +6,7 @@ import numpy as np
 
 from tickwatch.llm.components import connected_components
 from tickwatch.llm.repeated_passages import without_repeated_passages
-from tickwatch.llm.similarity_join import BUCKETS, prefixes, similarity_classes
+from tickwatch.llm.similarity_join import BUCKETS, _all_pairs, prefixes, similarity_classes
 from tests.llm import sample
 
 
@@ -35,6 +35,14 @@ def test_chain_of_copies_is_one_class(spark):
     assert set(map(tuple, similarity_classes(sample.frame(spark, rows)).collect())) == _classes(rows)
 
 
+def test_pairs_that_meet_by_chance_are_not_listed(spark):
+    shingles = {1: [5, 6, 7], 2: [5, 6, 7], 3: [5, 8], 8: [6, 70, 134], 9: [6, 70, 134]}  # the last two share one mark
+    rows = [(s, doc, 100, place, 2, doc) for doc, own in shingles.items() for place, s in enumerate(own)]
+    postings = spark.createDataFrame(rows, "shingle long, doc_id long, n long, place long, extra long, component long")
+    found = sorted((r.x_doc_id, r.y_doc_id, r.shingle) for r in _all_pairs(postings).collect())
+    assert found == [(1, 2, 5), (1, 2, 6), (1, 2, 7), (8, 9, 6), (8, 9, 70), (8, 9, 134)]
+
+
 def test_empty_table_and_missing_ids(spark):
     assert similarity_classes(sample.frame(spark, [])).count() == 0
     odd = [(None, "a b c d e f", None, None, None), (4, "a b c d e f", None, None, None), (4, "a b c d e f", None, None, None)]

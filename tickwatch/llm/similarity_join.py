@@ -35,6 +35,9 @@ BUCKETS = 1 << 20
 COUNT_BLOCK = 1 << 12
 # Another turn of leaders follows if the last one left at most this share of the pairs.
 LEAST_FALL = 0.95
+# Pairs are compared directly once there are at most this many for each posting: a turn moves every
+# posting several times, a direct comparison moves no pair that meets by chance.
+DIRECT_PAIRS = 4
 BROADCAST_ROWS = 1_000_000
 
 
@@ -179,14 +182,23 @@ def _leading(postings: DataFrame) -> DataFrame:
     return postings.where((F.col("n") - F.col("place")) * 100 >= F.col("n") * MIN_PERCENT)
 
 
+def _marked(postings: DataFrame) -> DataFrame:
+    """Adds `marks`, one of 64 bits for each shingle listed for a document, and `spare`, how many shingles found their bit taken."""
+    marks = F.bit_or(F.expr("shiftleft(1L, int(pmod(shingle, 64)))"))
+    return postings.join(postings.groupBy("doc_id").agg(marks.alias("marks"), (F.count(F.lit(1)) - F.bit_count(marks)).alias("spare")), "doc_id")
+
+
 def _all_pairs(postings: DataFrame) -> DataFrame:
     """The shared prefix shingles of every two sets of different components that may be similar.
 
-    Pairs are found by their first shared shingle alone, which passes the strictest bound.
+    Pairs are found by their first shared shingle alone, which passes the strictest bound.  Most
+    pairs that meet by chance share no other; their marks tell, before any pair is moved.
     """
-    leading = _leading(postings)
+    leading = _leading(_marked(postings))
+    shared = F.bit_count(F.col("x_marks").bitwiseAND(F.col("y_marks"))) + F.least("x_spare", "y_spare")  # at most as many
     met = (_side(leading, "x").join(_side(leading, "y"), "shingle").where("x_doc_id < y_doc_id and x_component <> y_component")
-           .where(_may_be_similar("x", "y", first=True)).select("x_doc_id", "y_doc_id").distinct())
+           .where(_may_be_similar("x", "y", first=True)).where(shared > F.least("x_extra", "y_extra"))
+           .select("x_doc_id", "y_doc_id").distinct())
     return _shared_shingles(postings, met)
 
 
@@ -270,7 +282,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         left = staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
         before, n_pairs, turn = n_pairs, _count_pairs(left), turn + 1
-        direct = n_pairs <= n_postings or n_pairs > LEAST_FALL * before
+        direct = n_pairs <= DIRECT_PAIRS * n_postings or n_pairs > LEAST_FALL * before
 
     representative = signed.where("n_shingles > 0").groupBy("n_shingles", "signature").agg(F.min("doc_id").alias("id"))
     return (signed.join(representative, ["n_shingles", "signature"], "left").join(component, "id", "left")
