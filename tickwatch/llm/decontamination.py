@@ -29,6 +29,7 @@ REGION = 60                  # letters and digits, about 12 words
 REGION_STEP = 10             # so any copied REGION + REGION_STEP - 1 letters and digits hold a whole region
 REGION_EDITS = int(REGION * EDIT_SHARE)
 BLOCK_CHARACTERS = 2_000_000  # benchmark text that is searched for in one pass over the documents
+SLICE_BYTES = 500_000        # document text that is searched at once; takes about 25 times as much memory
 
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
 _CODES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
@@ -94,6 +95,11 @@ class PassageIndex:
         found |= self._matches(data, ends, *np.concatenate(parts, axis=1), same * REGION, same * REGION_EDITS)
         return [(t, i, e) for (t, i), e in found.items()]
 
+    def found_in(self, texts: pa.Array) -> list[tuple[int, int, int]]:
+        """The same for a column of texts of any size, null for none, slice by slice."""
+        return [(first + t, i, e) for first, part in text_slices(texts, SLICE_BYTES)
+                for t, i, e in self.search(_plain(part.cast(pa.large_string())))]
+
     def _matches(self, data: np.ndarray, ends: np.ndarray, text: np.ndarray, item: np.ndarray, part: np.ndarray, diagonal: np.ndarray,
                  sizes: np.ndarray, edits: np.ndarray) -> dict[tuple[int, int], int]:
         """Fewest edits by (text, item), from shared q-grams of the parts that start at `part` and have the item's `sizes` and `edits`."""
@@ -173,12 +179,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, texts in text_slices(batch["text"]):
-                    matches = shared.value.search(_plain(texts.cast(pa.large_string())))
-                    yield pa.record_batch([
-                        batch["doc_id"].take(pa.array([first + t for t, _, _ in matches], pa.int64())),
-                        pa.array([shared.value.ids[i] for _, i, _ in matches], pa.int64()).cast(schema_item),
-                        pa.array([e for _, _, e in matches], pa.int32())], names=["doc_id", "item_id", "edits"])
+                matches = shared.value.found_in(batch["text"])
+                yield pa.record_batch([
+                    batch["doc_id"].take(pa.array([t for t, _, _ in matches], pa.int64())),
+                    pa.array([shared.value.ids[i] for _, i, _ in matches], pa.int64()).cast(schema_item),
+                    pa.array([e for _, _, e in matches], pa.int32())], names=["doc_id", "item_id", "edits"])
 
         schema_item = pa.int64() if item_kind == "bigint" else pa.int32()
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
@@ -195,8 +200,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
-                for first, texts in text_slices(batch["text"]):
-                    keep[[first + t for t, _, _ in shared.value.search(_plain(texts.cast(pa.large_string())))]] = False
+                keep[[t for t, _, _ in shared.value.found_in(batch["text"])]] = False
                 yield batch.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)
